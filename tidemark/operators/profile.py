@@ -29,7 +29,7 @@ from tidemark.functions.vocabulary import (
     STRING_METRICS,
 )
 from tidemark.operators.median import exact_median
-from tidemark.operators.types import coerced_text, physical_class_expr, semantic_from_flags, type_flag_aggregates
+from tidemark.operators.types import physical_class_expr, semantic_from_flags, type_flag_aggregate
 from tidemark.session import cut_lineage
 
 KEY = ["table_name", "column_name"]
@@ -79,9 +79,9 @@ def value_counts(
 
 def types_from_counts(counts: DataFrame) -> DataFrame:
     """``(table_name, column_name, dtype, physical_class, semantic_dtype, datetime_format)`` per key."""
-    flags = counts.groupBy("table_name", "column_name", "dtype").agg(*type_flag_aggregates(F.col("txt")))
+    flags = counts.groupBy("table_name", "column_name", "dtype").agg(type_flag_aggregate(F.col("txt")))
     physical = physical_class_expr(F.col("dtype"))
-    semantic, fmt = semantic_from_flags(physical)
+    semantic, fmt = semantic_from_flags(physical, F.col("type_mask"))
     return flags.select(
         "table_name",
         "column_name",

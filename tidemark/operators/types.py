@@ -3,7 +3,8 @@
 A column's semantic type is the first test that all of its non-null values pass: boolean-like
 text (any column), numeric text (string columns), one of seven datetime formats (string
 columns); otherwise its physical class. The tests are ``bool_and`` aggregates, so inferring
-the types of every column of a table is one scan with map-side partial aggregation.
+the types of every column of a table is one scan with map-side partial aggregation, and
+all tests of one column fold into a single ``bit_and`` aggregate.
 """
 
 from __future__ import annotations
@@ -15,19 +16,32 @@ from tidemark.functions import columns as C
 from tidemark.functions.vocabulary import DATETIME_PATTERNS
 
 
-def _all(test: Column, text: Column) -> Column:
-    """True when every non-null text passes; a column without values passes."""
-    return F.coalesce(F.bool_and(F.when(text.isNotNull(), test)), F.lit(True))
+BOOLEAN_BIT = 1
+NUMERIC_BIT = 2
+ALL_BITS = (1 << (2 + len(DATETIME_PATTERNS))) - 1
 
 
-def type_flag_aggregates(text: Column, prefix: str = "") -> list[Column]:
-    """Aggregates of the type tests over one column's text forms."""
-    flags = [
-        _all(C.is_boolean_token(text), text).alias(f"{prefix}all_boolean"),
-        _all(C.is_numeric_text(text) | (text == ""), text).alias(f"{prefix}all_numeric"),
-    ]
-    flags += [_all(text.rlike(p), text).alias(f"{prefix}all_format_{i}") for i, p in DATETIME_PATTERNS]
-    return flags
+def format_bit(fmt_id: int) -> int:
+    return 1 << (1 + fmt_id)
+
+
+def type_mask(text: Column, string_tests: bool = True) -> Column:
+    """Bit mask of the type tests one text passes; NULL (no value) passes every test.
+
+    ``bit_and`` of the masks over a column says which tests all of its values pass, so a
+    column costs one aggregate however many tests there are.
+    """
+    mask = F.when(C.is_boolean_token(text), F.lit(BOOLEAN_BIT)).otherwise(F.lit(0))
+    if string_tests:
+        mask = mask + F.when(C.is_numeric_text(text) | (text == ""), F.lit(NUMERIC_BIT)).otherwise(F.lit(0))
+        for i, p in DATETIME_PATTERNS:
+            mask = mask + F.when(text.rlike(p), F.lit(format_bit(i))).otherwise(F.lit(0))
+    return F.when(text.isNull(), F.lit(ALL_BITS)).otherwise(mask)
+
+
+def type_flag_aggregate(text: Column, string_tests: bool = True, name: str = "type_mask") -> Column:
+    """One aggregate: the tests every non-null text of a column passes (all, for no values)."""
+    return F.coalesce(F.bit_and(type_mask(text, string_tests)), F.lit(ALL_BITS)).alias(name)
 
 
 def physical_class_expr(dtype: Column) -> Column:
@@ -41,15 +55,19 @@ def physical_class_expr(dtype: Column) -> Column:
     )
 
 
-def semantic_from_flags(physical: Column, prefix: str = "") -> tuple[Column, Column]:
-    """(semantic_dtype, datetime_format) from the flags made by :func:`type_flag_aggregates`."""
+def semantic_from_flags(physical: Column, mask: Column) -> tuple[Column, Column]:
+    """(semantic_dtype, datetime_format) from a column's combined type mask."""
+
+    def passes(bit: int) -> Column:
+        return mask.bitwiseAND(F.lit(bit)) != 0
+
     fmt = F.lit(None).cast("int")
     for i, _ in reversed(DATETIME_PATTERNS):
-        fmt = F.when(F.col(f"{prefix}all_format_{i}"), F.lit(i)).otherwise(fmt)
+        fmt = F.when(passes(format_bit(i)), F.lit(i)).otherwise(fmt)
     is_string = physical == C.STRING
     semantic = (
-        F.when(F.col(f"{prefix}all_boolean"), F.lit(C.BOOLEAN))
-        .when(is_string & F.col(f"{prefix}all_numeric"), F.lit(C.NUMERIC))
+        F.when(passes(BOOLEAN_BIT), F.lit(C.BOOLEAN))
+        .when(is_string & passes(NUMERIC_BIT), F.lit(C.NUMERIC))
         .when(is_string & fmt.isNotNull(), F.lit(C.DATETIME))
         .otherwise(physical)
     )
@@ -57,43 +75,54 @@ def semantic_from_flags(physical: Column, prefix: str = "") -> tuple[Column, Col
     return semantic, datetime_format
 
 
-def infer_types(df: DataFrame) -> DataFrame:
-    """One row per column: ``column_name, dtype, physical_class, semantic_dtype, datetime_format, changed``.
+TYPES_DDL = "column_name string, dtype string, physical_class string, semantic_dtype string, datetime_format int, changed boolean"
 
-    A single aggregation over the table; its one result row is reshaped into a row per column.
+
+def semantic_of(physical: str, mask: int) -> tuple[str, int | None]:
+    """Python twin of :func:`semantic_from_flags` for one column's collected mask."""
+    fmt = next((i for i, _ in DATETIME_PATTERNS if mask & format_bit(i)), None)
+    if mask & BOOLEAN_BIT:
+        return C.BOOLEAN, None
+    if physical == C.STRING and mask & NUMERIC_BIT:
+        return C.NUMERIC, None
+    if physical == C.STRING and fmt is not None:
+        return C.DATETIME, fmt
+    return physical, None
+
+
+def infer_type_rows(df: DataFrame) -> list[dict]:
+    """Types of every column as small dicts, from one aggregation over the table.
+
+    The aggregation returns one row of one integer mask per column; the driver turns it into
+    types, so only schema-sized metadata leaves the executors.
     """
     fields = df.schema.fields
-    aggs = []
-    for i, f in enumerate(fields):
-        aggs += type_flag_aggregates(C.text_form(C.col(f.name), f.dataType), prefix=f"c{i}_")
-    flags = df.agg(*aggs)
+    aggs = [
+        type_flag_aggregate(C.text_form(C.col(f.name), f.dataType), C.physical_class(f.dataType) == C.STRING, f"m{i}")
+        for i, f in enumerate(fields)
+    ]
+    masks = df.agg(*aggs).first()
     rows = []
     for i, f in enumerate(fields):
-        physical = F.lit(C.physical_class(f.dataType))
-        semantic, fmt = semantic_from_flags(physical, prefix=f"c{i}_")
+        physical = C.physical_class(f.dataType)
+        semantic, fmt = semantic_of(physical, int(masks[f"m{i}"]))
         rows.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.simpleString()).alias("dtype"),
-                physical.alias("physical_class"),
-                semantic.alias("semantic_dtype"),
-                fmt.alias("datetime_format"),
-                (semantic != physical).alias("changed"),
-            )
+            {
+                "column_name": f.name,
+                "dtype": f.dataType.simpleString(),
+                "physical_class": physical,
+                "semantic_dtype": semantic,
+                "datetime_format": fmt,
+                "changed": semantic != physical,
+            }
         )
-    return flags.select(F.inline(F.array(*rows)))
+    return rows
 
 
-def coerced_text(text: Column, physical: Column, semantic: Column, fmt: Column) -> Column:
-    """Text form of a value after coercion to its column's semantic type."""
-    from_string = physical == C.STRING
-    return (
-        F.when(semantic == C.BOOLEAN, C.boolean_value(text).cast("string"))
-        .when((semantic == C.NUMERIC) & from_string, C.numeric_value(text).cast("string"))
-        .when((semantic == C.DATETIME) & from_string, C.timestamp_text(C.datetime_value(text, fmt)))
-        .when(physical == C.DATETIME, C.timestamp_text(text.try_cast("timestamp_ntz")))
-        .otherwise(text)
-    )
+def infer_types(df: DataFrame) -> DataFrame:
+    """One row per column: ``column_name, dtype, physical_class, semantic_dtype, datetime_format, changed``."""
+    rows = infer_type_rows(df)
+    return df.sparkSession.createDataFrame([tuple(r.values()) for r in rows], TYPES_DDL)
 
 
 def coerce_column(c: Column, data_type, semantic: str, fmt: int | None) -> Column:
@@ -115,7 +144,7 @@ def coerce_table(df: DataFrame, types: list[dict] | None = None) -> DataFrame:
     is inferred here when not given.
     """
     if types is None:
-        types = [r.asDict() for r in infer_types(df).collect()]
+        types = infer_type_rows(df)
     by_name = {t["column_name"]: t for t in types}
     out = []
     for f in df.schema.fields:
