@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tidemark.operators.median import exact_median
+from tidemark.operators.median import exact_median, radix_median
 
 
 def _cases():
@@ -23,12 +23,14 @@ def _cases():
 @pytest.mark.parametrize("values", list(_cases()))
 def test_median_matches_numpy(spark, values):
     df = spark.createDataFrame([("k", v) for v in values] + [("k", None)], "key string, x double")
-    got = exact_median(df, ["key"], "x").first()["median"]
-    assert got == np.median(np.array(values))
+    want = np.median(np.array(values))
+    assert exact_median(df, ["key"], "x").first()["median"] == want
+    assert radix_median(df, ["key"], "x").first()["median"] == want
 
 
 def test_weighted_and_many_keys(spark):
     rows = [("a", 1.0, 3), ("a", 10.0, 1), ("b", -2.0, 2), ("b", 4.0, 2)]
     df = spark.createDataFrame(rows, "key string, x double, n bigint")
-    got = {r.key: r.median for r in exact_median(df, ["key"], "x", "n").collect()}
-    assert got == {"a": 1.0, "b": 1.0}
+    for fn in (exact_median, radix_median):
+        got = {r.key: r.median for r in fn(df, ["key"], "x", "n").collect()}
+        assert got == {"a": 1.0, "b": 1.0}

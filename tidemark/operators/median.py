@@ -13,6 +13,10 @@ three-level radix selection instead:
 Each level is a plain aggregation, a bounded window and a join with a table of two rows per
 key. Weights let the input be a frequency table ``(key, value, count)`` as well as raw rows.
 The lower and upper middle values are averaged, so an even count gives the mean of the two.
+
+When the values are first collapsed into a frequency table and no key has more than
+``DIRECT_LIMIT`` distinct values (the bound of the last radix level), one running-sum window
+over the frequency table ranks them directly, which saves the two coarser levels.
 """
 
 from __future__ import annotations
@@ -20,8 +24,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import cut_lineage
+
 _COARSE_BITS = 1 << 10
 _FINE_BITS = 1 << 20
+DIRECT_LIMIT = 1 << 22
 
 
 def _buckets(x: Column) -> tuple[Column, Column, Column]:
@@ -53,20 +60,67 @@ def _pick(counts: DataFrame, part: list[str], order: list[str]) -> DataFrame:
     return ranked.filter((F.col("_cum") - F.col("c") < F.col("target")) & (F.col("target") <= F.col("_cum")))
 
 
+def _targets(totals: DataFrame, keys: list[str]) -> DataFrame:
+    return totals.select(
+        *keys,
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("tid"), ((F.col("_n") + 1) / 2).cast("bigint").alias("target")),
+                F.struct(F.lit(1).alias("tid"), ((F.col("_n") / 2).cast("bigint") + 1).alias("target")),
+            )
+        ).alias("_t"),
+    ).select(*keys, "_t.tid", "_t.target")
+
+
+def _middle(sel: DataFrame, keys: list[str]) -> DataFrame:
+    return sel.groupBy(*keys).agg(
+        ((F.max(F.when(F.col("tid") == 0, F.col("_x"))) + F.max(F.when(F.col("tid") == 1, F.col("_x")))) / 2.0).alias(
+            "median"
+        )
+    )
+
+
 def exact_median(
     df: DataFrame,
     keys: list[str],
     value: str,
     weight: str | None = None,
     small_keys: bool = False,
+    distinct: bool = False,
 ) -> DataFrame:
     """``(keys..., median)`` for every key with at least one non-null value.
 
     ``value`` must be a double column; NULL and NaN values are ignored. ``weight`` is an
     optional count column (a frequency table). ``small_keys`` says the number of keys is known
-    to be small, so the two-rows-per-key selection tables may be broadcast.
+    to be small, so the two-rows-per-key selection tables may be broadcast. ``distinct`` says
+    each (key, value) occurs once already.
     """
     w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    freq = df.select(*keys, F.col(value).cast("double").alias("_x"), w.alias("_w")).filter(
+        F.col("_x").isNotNull() & ~F.isnan("_x")
+    )
+    if not distinct:
+        freq = freq.groupBy(*keys, "_x").agg(F.sum("_w").alias("_w"))
+    freq = cut_lineage(freq)
+    widest = freq.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if widest > DIRECT_LIMIT:
+        return radix_median(freq, keys, "_x", "_w", small_keys)
+    totals = freq.groupBy(*keys).agg(F.sum("_w").alias("_n"))
+    targets = _targets(totals, keys)
+    counts = freq.select(*keys, "_x", F.col("_w").alias("c"))
+    joined = counts.join(F.broadcast(targets) if small_keys else targets, keys)
+    return _middle(_pick(joined, keys + ["tid"], ["_x"]), keys)
+
+
+def radix_median(
+    df: DataFrame,
+    keys: list[str],
+    value: str,
+    weight: str | None = None,
+    small_keys: bool = False,
+) -> DataFrame:
+    """The exact median by three-level radix selection; no key's values meet in one task."""
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     x = F.col(value).cast("double")
     base = df.select(*keys, x.alias("_x"), w.alias("_w")).filter(F.col("_x").isNotNull() & ~F.isnan("_x"))
     cls, l1, l2 = _buckets(F.col("_x"))
@@ -76,15 +130,7 @@ def exact_median(
         return F.broadcast(t) if small_keys else t
 
     totals = base.groupBy(*keys).agg(F.sum("_w").alias("_n"))
-    targets = totals.select(
-        *keys,
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("tid"), ((F.col("_n") + 1) / 2).cast("bigint").alias("target")),
-                F.struct(F.lit(1).alias("tid"), ((F.col("_n") / 2).cast("bigint") + 1).alias("target")),
-            )
-        ).alias("_t"),
-    ).select(*keys, "_t.tid", "_t.target")
+    targets = _targets(totals, keys)
 
     lvl1 = base.groupBy(*keys, "_c0", "_c1").agg(F.sum("_w").alias("c"))
     sel1 = _pick(lvl1.join(maybe_small(targets), keys), keys + ["tid"], ["_c0", "_c1"]).select(
@@ -105,9 +151,4 @@ def exact_median(
         .groupBy(*keys, "tid", "target", "_x")
         .agg(F.sum("_w").alias("c"))
     )
-    sel3 = _pick(lvl3, keys + ["tid"], ["_x"])
-    return sel3.groupBy(*keys).agg(
-        ((F.max(F.when(F.col("tid") == 0, F.col("_x"))) + F.max(F.when(F.col("tid") == 1, F.col("_x")))) / 2.0).alias(
-            "median"
-        )
-    )
+    return _middle(_pick(lvl3, keys + ["tid"], ["_x"]), keys)

@@ -187,7 +187,7 @@ def _numeric_metrics(cf: DataFrame, small_keys: bool) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.sum(n * (x - F.col("mean")) * (x - F.col("mean"))).alias("_ss"))
     )
-    medians = exact_median(num, KEY, "cnum", "n", small_keys=small_keys)
+    medians = exact_median(num, KEY, "cnum", "n", small_keys=small_keys, distinct=True)
     out = first.join(spread, KEY).join(medians, KEY)
     variance = F.when(F.col("min") == F.col("max"), F.lit(0.0)).otherwise(F.col("_ss") / F.col("_n"))
     out = out.withColumn("variance", variance).withColumn("std_dev", F.sqrt("variance"))
@@ -255,7 +255,7 @@ def profile_from_counts(counts: DataFrame, small_keys: bool | None = None) -> Da
     if small_keys is None:
         types = cut_lineage(types)
         small_keys = types.count() <= BROADCAST_KEYS
-    cf = coerce_counts(counts, types, small_keys)
+    cf = cut_lineage(coerce_counts(counts, types, small_keys))
     sem = F.col("semantic_dtype")
     out = (
         types.select("table_name", "column_name", "dtype", "semantic_dtype")
