@@ -324,3 +324,31 @@ def metric_family(profiles: DataFrame, names: list[str], semantic: str | None =
 
 def feature_schema() -> T.StructType:
     return T._parse_datatype_string(", ".join(f"{n} {t}" for n, t in PROFILE_COLUMNS))
+
+
+DRIFT_METRICS = {"value_absent": "absolute", "unique_values": "relative", "mean": "relative", "discrete_entropy": "relative"}
+
+
+def profile_drift(profiles: DataFrame, order: Column, threshold: float = 0.5, absolute: float = 0.05) -> DataFrame:
+    """Change of a few telling statistics of every column from one slice to the next.
+
+    ``profiles`` holds one profile row per (slice, column); ``order`` gives each row's slice
+    position. A relative metric drifts when it moves by more than ``threshold`` of its
+    previous value, the null share when it moves by more than ``absolute``. The window holds
+    one row per slice of one column, so it grows with the number of slices, not of rows.
+    """
+    from pyspark.sql import Window
+
+    long = profiles.select(
+        order.alias("_slice"),
+        "column_name",
+        F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("current")) for m in DRIFT_METRICS])).alias("m"),
+    ).select("_slice", "column_name", "m.metric", "m.current")
+    w = Window.partitionBy("column_name", "metric").orderBy("_slice")
+    with_prev = long.withColumn("previous", F.lag("current").over(w))
+    relative = F.col("metric") != "value_absent"
+    change = F.col("current") - F.col("previous")
+    drifted = F.when(relative, F.abs(change) > F.lit(threshold) * F.abs(F.col("previous"))).otherwise(F.abs(change) > F.lit(absolute))
+    return with_prev.filter(F.col("previous").isNotNull() & F.col("current").isNotNull()).select(
+        F.col("_slice").alias("slice"), "column_name", "metric", "previous", "current", change.alias("change"), drifted.alias("drifted")
+    )

@@ -163,3 +163,10 @@ def union_profiles(spark: SparkSession, folder: str) -> DataFrame:
     corpus = read_table(spark, folder, CORPUS).select(*[F.col(n).cast(t).alias(n) for n, t in PROFILE_COLUMNS])
     fresh = P.profile(_intake(spark, folder), TABLE)
     return corpus.unionByName(fresh, allowMissingColumns=True)
+
+
+def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-over-day drift of null share, distinct share, mean and entropy of every column."""
+    daily = P.profile(_intake(spark, folder), TABLE, group_by="batch_id", prefix=f"{TABLE}_b")
+    order = F.regexp_extract(F.col("table_name"), r"_b(\d+)$", 1).cast("int")
+    return P.profile_drift(daily, order).withColumnRenamed("slice", "batch_id")

@@ -64,3 +64,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
     root = spark.conf.get("tidemark.output.dir", None) or (checkpoint_dir(spark).rstrip("/") + "/tables")
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer partitions than the session has cores.
+
+    A handful of large files can give a scan only one or two tasks; a round-robin repartition
+    then lets every core run the per-row work. Inputs with enough splits (the normal case on
+    a cluster) and streams are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

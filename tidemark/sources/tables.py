@@ -6,10 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.session import spread
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` (a file or a folder of files)."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+
+def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Read ``<folder>/<name>.parquet`` (a file or a folder of files).
+
+    With ``spread_rows`` a table stored in fewer splits than the session has cores is spread
+    over all of them (see :func:`tidemark.session.spread`).
+    """
+    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    return spread(df) if spread_rows else df
 
 
 def read_sample(df: DataFrame, limit: int | None = 100_000, order_by: list[str] | None = None) -> DataFrame:
