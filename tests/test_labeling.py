@@ -71,3 +71,11 @@ def test_hamming_loss(spark):
     df = spark.createDataFrame(rows, "column_name string, rule int, target int, prediction int")
     got = TR.hamming_loss(df).first()
     assert got.cells == 26 and got.hamming_loss == pytest.approx(1 / 26)
+
+
+def test_global_rank_is_exact_across_partitions(spark):
+    from tidemark.operators.ranking import global_rank
+
+    df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("v"))
+    ranked = global_rank(df, [F.col("v")]).collect()
+    assert sorted((r.v, r["rank"]) for r in ranked) == [(i, i + 1) for i in range(5000)]

@@ -18,7 +18,7 @@ from tidemark.plans.learning import learn_and_write_rules
 from tidemark.session import cut_lineage, run_folder
 from tidemark.sources import read_table, write_table
 
-# A quicker search space for routine retraining: the reference ranges, with fewer trees.
+# A quicker search space for routine retraining: the full ranges, with fewer trees.
 QUICK_SPACE = dict(TR.SEARCH_SPACE, n_estimators=(5, 25, int))
 QUICK = TR.TreeParams(n_estimators=10)
 

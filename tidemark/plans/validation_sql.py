@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the validation and metric jobs return.
+"""Oracle SQL (DuckDB dialect) stating what the validation and metric jobs return.
 
 The landed table is unpivoted into cells ``(rid, column_name, kind, txt, m, ts)``: the text
 form, the measure (number or length) and, for timestamps, the value. Rules join the cells of
