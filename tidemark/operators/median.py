@@ -14,9 +14,9 @@ Each level is a plain aggregation, a bounded window and a join with a table of t
 key. Weights let the input be a frequency table ``(key, value, count)`` as well as raw rows.
 The lower and upper middle values are averaged, so an even count gives the mean of the two.
 
-When the values are first collapsed into a frequency table and no key has more than
-``DIRECT_LIMIT`` distinct values (the bound of the last radix level), one running-sum window
-over the frequency table ranks them directly, which saves the two coarser levels.
+Values are first collapsed into a frequency table. When no chosen level-1 bucket holds
+more than ``DIRECT_LIMIT`` distinct values (the bound the last level guarantees), its rows
+are ranked directly and the middle level is skipped.
 """
 
 from __future__ import annotations
@@ -87,13 +87,15 @@ def exact_median(
     weight: str | None = None,
     small_keys: bool = False,
     distinct: bool = False,
+    direct_limit: int = DIRECT_LIMIT,
 ) -> DataFrame:
     """``(keys..., median)`` for every key with at least one non-null value.
 
     ``value`` must be a double column; NULL and NaN values are ignored. ``weight`` is an
     optional count column (a frequency table). ``small_keys`` says the number of keys is known
     to be small, so the two-rows-per-key selection tables may be broadcast. ``distinct`` says
-    each (key, value) occurs once already.
+    each (key, value) occurs once already. Rows of the chosen coarse buckets are ranked
+    directly when no key has more than ``direct_limit`` of them, else refined once more.
     """
     w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     freq = df.select(*keys, F.col(value).cast("double").alias("_x"), w.alias("_w")).filter(
@@ -101,54 +103,29 @@ def exact_median(
     )
     if not distinct:
         freq = freq.groupBy(*keys, "_x").agg(F.sum("_w").alias("_w"))
-    freq = cut_lineage(freq)
-    widest = freq.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if widest > DIRECT_LIMIT:
-        return radix_median(freq, keys, "_x", "_w", small_keys)
-    totals = freq.groupBy(*keys).agg(F.sum("_w").alias("_n"))
-    targets = _targets(totals, keys)
-    counts = freq.select(*keys, "_x", F.col("_w").alias("c"))
-    joined = counts.join(F.broadcast(targets) if small_keys else targets, keys)
-    return _middle(_pick(joined, keys + ["tid"], ["_x"]), keys)
-
-
-def radix_median(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    weight: str | None = None,
-    small_keys: bool = False,
-) -> DataFrame:
-    """The exact median by three-level radix selection; no key's values meet in one task."""
-    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
-    x = F.col(value).cast("double")
-    base = df.select(*keys, x.alias("_x"), w.alias("_w")).filter(F.col("_x").isNotNull() & ~F.isnan("_x"))
     cls, l1, l2 = _buckets(F.col("_x"))
-    base = base.select(*keys, "_x", "_w", cls.alias("_c0"), l1.alias("_c1"), l2.alias("_c2"))
+    base = cut_lineage(freq.select(*keys, "_x", "_w", cls.alias("_c0"), l1.alias("_c1"), l2.alias("_c2")))
 
     def maybe_small(t: DataFrame) -> DataFrame:
         return F.broadcast(t) if small_keys else t
 
-    totals = base.groupBy(*keys).agg(F.sum("_w").alias("_n"))
-    targets = _targets(totals, keys)
-
+    targets = _targets(base.groupBy(*keys).agg(F.sum("_w").alias("_n")), keys)
     lvl1 = base.groupBy(*keys, "_c0", "_c1").agg(F.sum("_w").alias("c"))
     sel1 = _pick(lvl1.join(maybe_small(targets), keys), keys + ["tid"], ["_c0", "_c1"]).select(
         *keys, "tid", "_c0", "_c1", (F.col("target") - (F.col("_cum") - F.col("c"))).alias("target")
     )
+    cand = cut_lineage(base.join(maybe_small(sel1), keys + ["_c0", "_c1"]))
+    widest = cand.groupBy(*keys, "tid").count().agg(F.max("count")).first()[0] or 0
+    if widest > direct_limit:
+        lvl2 = cand.groupBy(*keys, "tid", "target", "_c0", "_c1", "_c2").agg(F.sum("_w").alias("c"))
+        sel2 = _pick(lvl2, keys + ["tid"], ["_c2"]).select(
+            *keys, "tid", "_c0", "_c1", "_c2", (F.col("target") - (F.col("_cum") - F.col("c"))).alias("target")
+        )
+        cand = cand.drop("target").join(maybe_small(sel2), keys + ["tid", "_c0", "_c1", "_c2"])
+    ranked = cand.select(*keys, "tid", "target", "_x", F.col("_w").alias("c"))
+    return _middle(_pick(ranked, keys + ["tid"], ["_x"]), keys)
 
-    lvl2 = (
-        base.join(maybe_small(sel1), keys + ["_c0", "_c1"])
-        .groupBy(*keys, "tid", "target", "_c0", "_c1", "_c2")
-        .agg(F.sum("_w").alias("c"))
-    )
-    sel2 = _pick(lvl2, keys + ["tid"], ["_c2"]).select(
-        *keys, "tid", "_c0", "_c1", "_c2", (F.col("target") - (F.col("_cum") - F.col("c"))).alias("target")
-    )
 
-    lvl3 = (
-        base.join(maybe_small(sel2), keys + ["_c0", "_c1", "_c2"])
-        .groupBy(*keys, "tid", "target", "_x")
-        .agg(F.sum("_w").alias("c"))
-    )
-    return _middle(_pick(lvl3, keys + ["tid"], ["_x"]), keys)
+def radix_median(df: DataFrame, keys: list[str], value: str, weight: str | None = None, small_keys: bool = False) -> DataFrame:
+    """The exact median with every radix level applied, whatever the bucket widths."""
+    return exact_median(df, keys, value, weight, small_keys, direct_limit=0)

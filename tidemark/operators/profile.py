@@ -102,21 +102,22 @@ def coerce_counts(counts: DataFrame, types: DataFrame, small_keys: bool) -> Data
     joined = counts.join(t, ["table_name", "column_name", "dtype"])
     sem, phys, txt = F.col("semantic_dtype"), F.col("physical_class"), F.col("txt")
     from_string = phys == C.STRING
+    keys = ["table_name", "column_name", "dtype", "semantic_dtype"]
+    # A column that keeps its class keeps its texts, so its counts pass through unchanged.
+    same = (sem == phys) & (F.col("dtype") != "date")
+    kept = joined.filter(same).select(*keys, txt.alias("ctxt"), "n")
     # One small expression per kind of conversion keeps every generated method compact.
     branches = [
-        (sem == C.BOOLEAN, C.boolean_value(txt).cast("string")),
+        ((sem == C.BOOLEAN) & (phys != C.BOOLEAN), C.boolean_value(txt).cast("string")),
         ((sem == C.NUMERIC) & from_string, C.numeric_value(txt).cast("string")),
         ((sem == C.DATETIME) & from_string, C.timestamp_text(C.datetime_value(txt, F.col("datetime_format")))),
-        ((sem != C.BOOLEAN) & (phys == C.DATETIME), C.timestamp_text(txt.try_cast("timestamp_ntz"))),
-        ((sem != C.BOOLEAN) & ~from_string & (phys != C.DATETIME), txt),
-        ((sem == C.STRING) & from_string, txt),
+        ((sem == C.DATETIME) & (F.col("dtype") == "date"), C.timestamp_text(txt.try_cast("timestamp_ntz"))),
     ]
-    keys = ["table_name", "column_name", "dtype", "semantic_dtype"]
-    parts = [joined.filter(cond).select(*keys, value.alias("ctxt"), "n") for cond, value in branches]
+    parts = [joined.filter(~same & cond).select(*keys, value.alias("ctxt"), "n") for cond, value in branches]
     coerced = parts[0]
     for part in parts[1:]:
         coerced = coerced.unionAll(part)
-    summed = coerced.groupBy(*keys, "ctxt").agg(F.sum("n").alias("n"))
+    summed = kept.unionAll(coerced.groupBy(*keys, "ctxt").agg(F.sum("n").alias("n")))
     sem = F.col("semantic_dtype")
     return summed.select(
         "*",
