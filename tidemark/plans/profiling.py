@@ -155,7 +155,9 @@ def shape_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def median_mode_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median, mode and Pearson median skewness of every numeric column."""
     cf = _coerced_counts(spark, folder)
-    return P._numeric_metrics(cf, small_keys=True).select("column_name", "median", "mode", "pearson_skewness")
+    keys = cf.filter(F.col("semantic_dtype") == "numeric").select(*P.KEY).distinct()
+    metrics = keys.join(P._numeric_metrics(cf, small_keys=True), P.KEY, "left")
+    return metrics.select("column_name", "median", "mode", "pearson_skewness")
 
 
 def union_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,12 @@ return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import columns as C
 from tidemark.operators import validate as V
-from tidemark.operators.catalog import CATALOG_DDL, usable_rules
+from tidemark.operators.catalog import CATALOG_DDL, band_error, usable_rules
 from tidemark.operators.median import exact_median
 from tidemark.session import cut_lineage, run_folder
 from tidemark.sources import read_table, write_table
@@ -155,7 +155,7 @@ def learn_and_check_batches(spark: SparkSession, folder: str, column: str = "amo
     )
     bounds = learned.filter(F.col("rule_type").isin("min_in_range", "max_in_range"))
     below_above = (
-        base.join(F.broadcast(bounds.groupBy("batch_id").pivot("rule_type", ["min_in_range", "max_in_range"]).agg(F.first("rho"))), "batch_id")
+        base.join(bounds.groupBy("batch_id").pivot("rule_type", ["min_in_range", "max_in_range"]).agg(F.first("rho")), "batch_id")
         .groupBy("batch_id")
         .agg(
             F.count(F.lit(1)).alias("_rows"),
@@ -180,8 +180,6 @@ def learn_and_check_batches(spark: SparkSession, folder: str, column: str = "amo
         .join(below_above, ["batch_id", "rule_type"], "left")
     )
     is_bound = F.col("rule_type").isin("min_in_range", "max_in_range")
-    from tidemark.operators.catalog import band_error
-
     error = F.when(is_bound, F.col("bound_error")).otherwise(band_error(F.col("actual"), F.col("rho")))
     out_df = result.select(
         F.col("batch_id").cast("int").alias("batch_id"),
@@ -240,8 +238,6 @@ def merge_bounds(spark: SparkSession, df: DataFrame, stored: str, columns: list[
         "rho_num", F.coalesce(F.col("_new"), F.col("rho_num"))
     )
     next_id = catalog.agg(F.coalesce(F.max("rule_id"), F.lit(0))).first()[0]
-    from pyspark.sql import Window
-
     inserts = updates.join(catalog.select(*keys).distinct(), keys, "left_anti").select(
         (F.lit(next_id) + F.row_number().over(Window.orderBy("column_name", "rule_type"))).cast("bigint").alias("rule_id"),
         *keys,

@@ -26,10 +26,13 @@ INTAKE_COLUMNS = [
     ("country_code", "s"),
     ("status", "s"),
     ("note", "s"),
-    ("tags", "o"),
-    ("device", "o"),
+    ("tags", "a"),
+    ("device", "r"),
 ]
 
+# Field names of the struct columns, in order (their text form lists the fields' values).
+STRUCT_FIELDS = {"device": ["os", "app_version"]}
+
 
 def _cell(name: str, kind: str) -> str:
     c = f'"{name}"'
@@ -44,7 +47,12 @@ def _cell(name: str, kind: str) -> str:
             f"SELECT rid, '{name}' AS column_name, 't' AS kind, strftime({c}, '%Y-%m-%d %H:%M:%S.%f') AS txt, "
             f"NULL::DOUBLE AS m, CAST({c} AS TIMESTAMP) AS ts FROM base"
         )
-    return f"SELECT rid, '{name}' AS column_name, 'o' AS kind, CAST({c} AS VARCHAR) AS txt, NULL::DOUBLE AS m, NULL::TIMESTAMP AS ts FROM base"
+    if kind == "a":
+        txt = f"CASE WHEN {c} IS NULL THEN NULL ELSE '[' || array_to_string(list_transform({c}, lambda x: coalesce(x, 'null')), ', ') || ']' END"
+    else:
+        fields = " || ', ' || ".join(f"coalesce(CAST({c}.{f} AS VARCHAR), 'null')" for f in STRUCT_FIELDS[name])
+        txt = f"CASE WHEN {c} IS NULL THEN NULL ELSE '{{' || {fields} || '}}' END"
+    return f"SELECT rid, '{name}' AS column_name, 'o' AS kind, {txt} AS txt, NULL::DOUBLE AS m, NULL::TIMESTAMP AS ts FROM base"
 
 
 _CELLS = "\n  UNION ALL ".join(_cell(n, k) for n, k in INTAKE_COLUMNS)
@@ -194,3 +202,41 @@ UNION ALL
 SELECT column_name, 'max_in_range', CASE WHEN kind = 't' THEN NULL ELSE hi END,
        CASE WHEN kind = 't' THEN strftime(thi, '%Y-%m-%d %H:%M:%S.%f') END FROM b
 """
+
+
+_FREQ = f"""
+WITH base AS (SELECT row_number() OVER () AS rid, * FROM intake_records),
+cells AS (
+  {_CELLS}
+),
+freq AS (
+  SELECT column_name, kind, txt, CASE WHEN kind = 'n' THEN max(m) END AS num, count(*) AS n
+  FROM cells WHERE txt IS NOT NULL AND kind <> 'o' GROUP BY column_name, kind, txt
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, num ASC NULLS LAST, txt ASC) AS rk FROM freq
+)
+"""
+
+LEARN_VALUE_SET_SQL = _FREQ + "SELECT column_name, txt AS value FROM freq"
+
+LEARN_TOP_VALUES_SQL = _FREQ + "SELECT column_name, CAST(rk AS INTEGER) AS rank, txt AS value, CAST(n AS BIGINT) AS value_count FROM ranked WHERE rk <= 5"
+
+LEARN_COMMONEST_VALUE_SQL = _FREQ + "SELECT column_name, txt AS value, CAST(n AS BIGINT) AS value_count FROM ranked WHERE rk = 1"
+
+_SHAPE_OF_TXT = _SHAPE.replace("c.txt", "txt")
+
+VALUE_SHAPES_SQL = f"""
+WITH base AS (SELECT row_number() OVER () AS rid, * FROM intake_records),
+cells AS (
+  {_CELLS}
+)
+SELECT column_name, {_SHAPE_OF_TXT} AS shape, CAST(count(*) AS BIGINT) AS value_count
+FROM cells WHERE txt IS NOT NULL GROUP BY column_name, shape
+"""
+
+LEARN_SHAPE_RULE_SQL = f"""
+WITH shapes AS ({VALUE_SHAPES_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY value_count DESC, shape ASC) AS rk FROM shapes)
+SELECT column_name, shape, value_count FROM ranked WHERE rk = 1 AND column_name NOT IN ('tags', 'device')
+"""
