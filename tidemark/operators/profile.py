@@ -17,7 +17,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions import columns as C
 from tidemark.functions.vocabulary import (
@@ -127,32 +126,8 @@ def coerce_counts(counts: DataFrame, types: DataFrame, small_keys: bool) -> Data
 
 
 def _base_metrics(cf: DataFrame) -> DataFrame:
-    nn = F.col("ctxt").isNotNull()
-    n = F.col("n")
-    agg = cf.groupBy(*KEY).agg(
-        F.sum(n).alias("row_count"),
-        F.coalesce(F.sum(F.when(nn, n)), F.lit(0)).alias("property_count"),
-        F.count(F.when(nn & (n > 0), F.lit(1))).alias("unique_values_count"),
-        F.max(F.when(nn & (n > 0), n)).alias("top_value_counts"),
-        F.min(F.when(nn & (n > 0), n)).alias("bottom_value_counts"),
-        F.sum(F.when(nn & (n > 0), n * F.log2(n))).alias("_nlogn"),
-    )
-    pc = F.col("property_count")
-    return agg.select(
-        *KEY,
-        F.col("row_count").cast("bigint").alias("row_count"),
-        pc.cast("bigint").alias("property_count"),
-        (F.col("row_count") - pc).cast("bigint").alias("absent_property"),
-        F.when(F.col("row_count") > 0, pc / F.col("row_count")).alias("value_present"),
-        F.when(F.col("row_count") > 0, (F.col("row_count") - pc) / F.col("row_count")).alias("value_absent"),
-        F.col("unique_values_count").cast("bigint").alias("unique_values_count"),
-        F.col("top_value_counts").cast("bigint").alias("top_value_counts"),
-        F.col("bottom_value_counts").cast("bigint").alias("bottom_value_counts"),
-        F.when(pc > 0, F.greatest(F.lit(0.0), F.log2(pc) - F.col("_nlogn") / pc)).otherwise(F.lit(0.0)).alias(
-            "discrete_entropy"
-        ),
-        F.when(pc > 0, F.col("unique_values_count") / pc).alias("unique_values"),
-    )
+    """The 13 base metrics of every key, shape counts aside."""
+    return _key_metrics(cf).select(*KEY, *[name for name, _ in BASE_METRICS if "pattern" not in name])
 
 
 def _shape_metrics(cf: DataFrame) -> DataFrame:
@@ -168,82 +143,102 @@ def _shape_metrics(cf: DataFrame) -> DataFrame:
     )
 
 
-def _numeric_metrics(cf: DataFrame, small_keys: bool) -> DataFrame:
-    num = cf.filter((F.col("semantic_dtype") == C.NUMERIC) & F.col("cnum").isNotNull() & (F.col("n") > 0))
-    x, n = F.col("cnum"), F.col("n")
-    first = num.groupBy(*KEY).agg(
-        F.sum(n).alias("_n"),
-        F.sum(n * x).alias("sum"),
-        F.min(x).alias("min"),
-        F.max(x).alias("max"),
-        F.bool_or(x == 0).alias("_zero"),
-        F.sum(F.when(x > 0, n * F.log(x))).alias("_ln"),
-        F.sum(F.when(x > 0, n)).alias("_pos"),
-        F.min_by(x, F.struct(-n, x)).alias("mode"),
-    )
-    first = first.withColumn("mean", F.col("sum") / F.col("_n"))
-    means = F.broadcast(first.select(*KEY, "mean")) if small_keys else first.select(*KEY, "mean")
-    spread = (
-        num.join(means, KEY)
-        .groupBy(*KEY)
-        .agg(F.sum(n * (x - F.col("mean")) * (x - F.col("mean"))).alias("_ss"))
-    )
-    medians = exact_median(num, KEY, "cnum", "n", small_keys=small_keys, distinct=True)
-    out = first.join(spread, KEY).join(medians, KEY)
-    variance = F.when(F.col("min") == F.col("max"), F.lit(0.0)).otherwise(F.col("_ss") / F.col("_n"))
-    out = out.withColumn("variance", variance).withColumn("std_dev", F.sqrt("variance"))
-    return out.select(
-        *KEY,
-        "mean",
-        "sum",
-        "median",
-        "std_dev",
-        "mode",
-        "min",
-        "max",
-        F.when(F.col("std_dev") > 0, F.lit(3.0) * (F.col("mean") - F.col("median")) / F.col("std_dev")).alias(
-            "pearson_skewness"
-        ),
-        F.when(F.col("_zero"), F.lit(0.0)).when(F.col("_pos") > 0, F.exp(F.col("_ln") / F.col("_pos"))).alias(
-            "geometric_mean"
-        ),
-        "variance",
-    )
-
+def _key_metrics(cf: DataFrame) -> DataFrame:
+    """All per-key aggregates of the coerced frequency table in one aggregation.
 
-def _string_metrics(cf: DataFrame) -> DataFrame:
-    s = cf.filter((F.col("semantic_dtype") == C.STRING) & F.col("ctxt").isNotNull() & (F.col("n") > 0))
-    t, n = F.col("ctxt"), F.col("n")
+    Base counts apply to every key; numeric, string and datetime parts only see rows of
+    their semantic type, so one pass over the table gives every family's first stage.
+    """
+    n, t, x, sem = F.col("n"), F.col("ctxt"), F.col("cnum"), F.col("semantic_dtype")
+    nn = t.isNotNull() & (n > 0)
+    is_num = nn & (sem == C.NUMERIC) & x.isNotNull()
+    is_str = nn & (sem == C.STRING)
+    is_dt = nn & (sem == C.DATETIME) & F.col("cts").isNotNull()
     length = F.length(t)
     lower = t.rlike(r"\p{Ll}") & ~t.rlike(r"[\p{Lu}\p{Lt}]")
     upper = t.rlike(r"\p{Lu}") & ~t.rlike(r"[\p{Ll}\p{Lt}]")
-    trivial = F.upper(t).isin(PLACEHOLDERS)
-    agg = s.groupBy(*KEY).agg(
-        F.sum(n).alias("_n"),
-        F.coalesce(F.sum(F.when(t == "", n)), F.lit(0)).cast("bigint").alias("empty_property"),
-        F.sum(n * length).alias("_len"),
-        F.min(length).cast("bigint").alias("string_length_min"),
-        F.max(length).cast("bigint").alias("string_length_max"),
-        F.sum(F.when(lower, n).otherwise(0)).alias("_lower"),
-        F.sum(F.when(upper, n).otherwise(0)).alias("_upper"),
-        F.sum(F.when(trivial, n).otherwise(0)).alias("_trivial"),
+    agg = cf.groupBy(*KEY).agg(
+        F.sum(n).alias("row_count"),
+        F.coalesce(F.sum(F.when(t.isNotNull(), n)), F.lit(0)).alias("property_count"),
+        F.count(F.when(nn, F.lit(1))).alias("unique_values_count"),
+        F.max(F.when(nn, n)).alias("top_value_counts"),
+        F.min(F.when(nn, n)).alias("bottom_value_counts"),
+        F.sum(F.when(nn, n * F.log2(n))).alias("_nlogn"),
+        F.sum(F.when(is_num, n)).alias("_n"),
+        F.sum(F.when(is_num, n * x)).alias("sum"),
+        F.min(F.when(is_num, x)).alias("min"),
+        F.max(F.when(is_num, x)).alias("max"),
+        F.bool_or(F.when(is_num, x == 0)).alias("_zero"),
+        F.sum(F.when(is_num & (x > 0), n * F.log(x))).alias("_ln"),
+        F.sum(F.when(is_num & (x > 0), n)).alias("_pos"),
+        F.min(F.when(is_num, F.struct((-n).alias("k"), x.alias("v")))).alias("_mode"),
+        F.sum(F.when(is_str, n)).alias("_sn"),
+        F.sum(F.when(is_str & (t == ""), n)).alias("_empty"),
+        F.sum(F.when(is_str, n * length)).alias("_len"),
+        F.min(F.when(is_str, length)).alias("string_length_min"),
+        F.max(F.when(is_str, length)).alias("string_length_max"),
+        F.sum(F.when(is_str & lower, n)).alias("_lower"),
+        F.sum(F.when(is_str & upper, n)).alias("_upper"),
+        F.sum(F.when(is_str & F.upper(t).isin(PLACEHOLDERS), n)).alias("_trivial"),
+        F.min(F.when(is_dt, F.col("cts"))).alias("_lo"),
+        F.max(F.when(is_dt, F.col("cts"))).alias("_hi"),
     )
+    rows, pc, sn = F.col("row_count"), F.col("property_count"), F.col("_sn")
     return agg.select(
         *KEY,
-        "empty_property",
-        (F.col("_len") / F.col("_n")).alias("average_string_length"),
-        "string_length_min",
-        "string_length_max",
-        (F.col("_lower") / F.col("_n")).alias("lower_case_strings"),
-        (F.col("_upper") / F.col("_n")).alias("upper_case_strings"),
-        (F.col("_trivial") / F.col("_n")).alias("trivial_values"),
+        rows.cast("bigint").alias("row_count"),
+        pc.cast("bigint").alias("property_count"),
+        (rows - pc).cast("bigint").alias("absent_property"),
+        F.when(rows > 0, pc / rows).alias("value_present"),
+        F.when(rows > 0, (rows - pc) / rows).alias("value_absent"),
+        F.col("unique_values_count").cast("bigint").alias("unique_values_count"),
+        F.col("top_value_counts").cast("bigint").alias("top_value_counts"),
+        F.col("bottom_value_counts").cast("bigint").alias("bottom_value_counts"),
+        F.when(pc > 0, F.greatest(F.lit(0.0), F.log2(pc) - F.col("_nlogn") / pc)).otherwise(F.lit(0.0)).alias("discrete_entropy"),
+        F.when(pc > 0, F.col("unique_values_count") / pc).alias("unique_values"),
+        "_n",
+        "sum",
+        (F.col("sum") / F.col("_n")).alias("mean"),
+        "min",
+        "max",
+        F.col("_mode.v").alias("mode"),
+        F.when(F.col("_zero"), F.lit(0.0)).when(F.col("_pos") > 0, F.exp(F.col("_ln") / F.col("_pos"))).alias("geometric_mean"),
+        F.coalesce(F.col("_empty"), F.lit(0)).cast("bigint").alias("empty_property"),
+        (F.col("_len") / sn).alias("average_string_length"),
+        F.col("string_length_min").cast("bigint").alias("string_length_min"),
+        F.col("string_length_max").cast("bigint").alias("string_length_max"),
+        (F.col("_lower") / sn).alias("lower_case_strings"),
+        (F.col("_upper") / sn).alias("upper_case_strings"),
+        (F.col("_trivial") / sn).alias("trivial_values"),
+        C.epoch_seconds(F.col("_lo")).alias("min_timestamp"),
+        C.epoch_seconds(F.col("_hi")).alias("max_timestamp"),
     )
 
 
-def _datetime_metrics(cf: DataFrame) -> DataFrame:
-    d = cf.filter((F.col("semantic_dtype") == C.DATETIME) & F.col("cts").isNotNull() & (F.col("n") > 0))
-    agg = d.groupBy(*KEY).agg(F.min("cts").alias("_lo"), F.max("cts").alias("_hi"))
-    return agg.select(*KEY, C.epoch_seconds(F.col("_lo")).alias("min_timestamp"), C.epoch_seconds(F.col("_hi")).alias("max_timestamp"))
+def _spread_and_median(cf: DataFrame, means: DataFrame, small_keys: bool) -> DataFrame:
+    """``(key, _ss, median)``: sum of squared deviations and exact median of numeric keys."""
+    num = cf.filter((F.col("semantic_dtype") == C.NUMERIC) & F.col("cnum").isNotNull() & (F.col("n") > 0))
+    m = F.broadcast(means) if small_keys else means
+    x, n = F.col("cnum"), F.col("n")
+    spread = num.join(m, KEY).groupBy(*KEY).agg(F.sum(n * (x - F.col("mean")) * (x - F.col("mean"))).alias("_ss"))
+    medians = exact_median(num, KEY, "cnum", "n", small_keys=small_keys, distinct=True)
+    return spread.join(medians, KEY)
+
+
+def _numeric_metrics(cf: DataFrame, small_keys: bool) -> DataFrame:
+    """``(key, mean, sum, median, std_dev, mode, min, max, pearson_skewness, geometric_mean, variance)``."""
+    km = _key_metrics(cf).filter(F.col("_n") > 0)
+    out = km.join(_spread_and_median(cf, km.select(*KEY, "mean"), small_keys), KEY)
+    return _finish_numeric(out).select(*KEY, *[name for name, _ in NUMERIC_METRICS])
+
+
+def _finish_numeric(out: DataFrame) -> DataFrame:
+    variance = F.when(F.col("min") == F.col("max"), F.lit(0.0)).otherwise(F.col("_ss") / F.col("_n"))
+    out = out.withColumn("variance", variance).withColumn("std_dev", F.sqrt("variance"))
+    return out.withColumn(
+        "pearson_skewness",
+        F.when(F.col("std_dev") > 0, F.lit(3.0) * (F.col("mean") - F.col("median")) / F.col("std_dev")),
+    )
 
 
 def profile_from_counts(counts: DataFrame, small_keys: bool | None = None) -> DataFrame:
@@ -258,22 +253,30 @@ def profile_from_counts(counts: DataFrame, small_keys: bool | None = None) -> Da
         small_keys = types.count() <= BROADCAST_KEYS
     cf = cut_lineage(coerce_counts(counts, types, small_keys))
     sem = F.col("semantic_dtype")
+    km = cut_lineage(_key_metrics(cf))
+    numeric = _spread_and_median(cf, km.filter(F.col("_n") > 0).select(*KEY, "mean"), small_keys)
     out = (
         types.select("table_name", "column_name", "dtype", "semantic_dtype")
-        .join(_base_metrics(cf), KEY, "left")
+        .join(km, KEY, "left")
         .join(_shape_metrics(cf), KEY, "left")
-        .join(_numeric_metrics(cf, small_keys), KEY, "left")
-        .join(_string_metrics(cf), KEY, "left")
-        .join(_datetime_metrics(cf), KEY, "left")
+        .join(numeric, KEY, "left")
     )
+    out = _finish_numeric(out)
+    is_num, is_str, is_dt = sem == C.NUMERIC, sem == C.STRING, sem == C.DATETIME
+    only = {name: is_num for name, _ in NUMERIC_METRICS}
+    only.update({name: is_str for name, _ in STRING_METRICS})
+    only.update({name: is_dt for name, _ in DATETIME_METRICS})
     fills = {
         "unique_pattern_count": F.coalesce(F.col("unique_pattern_count"), F.lit(0).cast("bigint")),
-        "sum": F.when(sem == C.NUMERIC, F.coalesce(F.col("sum"), F.lit(0.0))),
-        "empty_property": F.when(sem == C.STRING, F.coalesce(F.col("empty_property"), F.lit(0).cast("bigint"))),
+        "sum": F.coalesce(F.col("sum"), F.lit(0.0)),
     }
-    return out.select(
-        *[fills.get(name, F.col(name)).cast(dtype).alias(name) for name, dtype in PROFILE_COLUMNS]
-    )
+    cols = []
+    for name, dtype in PROFILE_COLUMNS:
+        value = fills.get(name, F.col(name))
+        if name in only:
+            value = F.when(only[name], value)
+        cols.append(value.cast(dtype).alias(name))
+    return out.select(*cols)
 
 
 def profile(df: DataFrame, table_name: str = "table", group_by: str | None = None, prefix: str | None = None) -> DataFrame:
@@ -299,34 +302,6 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     return profile_from_counts(cut_lineage(counts))
 
 
-def metric_columns(names: list[tuple[str, str]]) -> list[str]:
-    return ["column_name"] + [n for n, _ in names]
-
-
-COMPLETENESS = ["row_count", "property_count", "absent_property", "value_present", "value_absent"]
-DISTINCT = ["unique_values_count", "top_value_counts", "bottom_value_counts", "unique_values"]
-SHAPES = ["unique_pattern_count", "top_pattern_counts", "bottom_pattern_counts"]
-ENTROPY = ["discrete_entropy"]
-MOMENTS = ["mean", "sum", "std_dev", "variance", "min", "max"]
-MEDIAN_MODE = ["median", "mode", "pearson_skewness"]
-GEOMETRIC = ["geometric_mean"]
-STRINGS = [n for n, _ in STRING_METRICS]
-DATETIMES = [n for n, _ in DATETIME_METRICS]
-NUMERICS = [n for n, _ in NUMERIC_METRICS]
-BASES = [n for n, _ in BASE_METRICS]
-
-
-def metric_family(profiles: DataFrame, names: list[str], semantic: str | None = None) -> DataFrame:
-    """``column_name`` and some metrics of a profiles table, optionally for one semantic type."""
-    if semantic is not None:
-        profiles = profiles.filter(F.col("semantic_dtype") == semantic)
-    return profiles.select("column_name", *names)
-
-
-def feature_schema() -> T.StructType:
-    return T._parse_datatype_string(", ".join(f"{n} {t}" for n, t in PROFILE_COLUMNS))
-
-
 DRIFT_METRICS = {"value_absent": "absolute", "unique_values": "relative", "mean": "relative", "discrete_entropy": "relative"}
 
 
