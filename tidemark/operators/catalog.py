@@ -50,7 +50,7 @@ class Rule:
 
     @property
     def kind(self) -> str:
-        if self.rule_type in ROW_RULES:
+        if self.rule_type in ROW_RULES or self.rule_type in CUSTOM_ROW_RULES:
             return "row"
         if self.rule_type in AGGREGATE_RULES:
             return "aggregate"
@@ -104,7 +104,7 @@ def usable_rules(
             ok = r.rho_text is not None
         elif t in SET_RULES:
             ok = r.set_size is not None and r.set_size > 0
-        elif t in ("values_are_not_empty", "values_are_empty", UNIQUE_RULE):
+        elif t in ("values_are_not_empty", "values_are_empty", UNIQUE_RULE) or t in CUSTOM_ROW_RULES:
             ok = True
         else:
             ok = False
@@ -149,10 +149,25 @@ def text_of(rule: Rule) -> Column:
     return C.text_form(C.col(rule.column_name), rule.data_type)
 
 
+# Row-rule types added by callers: rule type -> function from a Rule to its violation predicate.
+CUSTOM_ROW_RULES: dict = {}
+
+
+def register_row_rule(rule_type: str, predicate) -> None:
+    """Add a row-level rule type: ``predicate(rule)`` returns a Column true on violating rows.
+
+    Registered types are usable whenever their column exists, and are checked, sampled and
+    quarantined like the built-in row rules.
+    """
+    CUSTOM_ROW_RULES[rule_type] = predicate
+
+
 def violation(rule: Rule) -> Column:
     """True on a row that breaks a row-level rule; never NULL."""
     t = rule.rule_type
-    if t in ("min_in_range", "max_in_range"):
+    if t in CUSTOM_ROW_RULES:
+        cond = CUSTOM_ROW_RULES[t](rule)
+    elif t in ("min_in_range", "max_in_range"):
         if rule.is_timestamp:
             bound = F.lit(rule.rho_text).try_cast(rule.data_type)
         else:

@@ -76,8 +76,12 @@ def cluster_rule_lookup(kmeans: DataFrame, dbscan: DataFrame, cluster_map: DataF
     )
 
 
-def vote_matrix(attached: DataFrame, lookup: DataFrame, voters: list[str] | None = None) -> DataFrame:
-    """Four votes (1 or -1) per row of ``attached`` and each of the 13 rules."""
+def vote_matrix(attached: DataFrame, lookup: DataFrame, voters: list[str] | None = None, extra_voters: dict | None = None) -> DataFrame:
+    """Four votes (1 or -1) per row of ``attached`` and each of the 13 rules.
+
+    ``extra_voters`` adds labeling functions: name -> Column over the attached row and its
+    ``rule_type`` that is true where the voter votes 1 (it abstains elsewhere).
+    """
     voters = voters or VOTERS
     lk = small(lookup)
     frame = attached
@@ -94,9 +98,10 @@ def vote_matrix(attached: DataFrame, lookup: DataFrame, voters: list[str] | None
         listed = F.array_contains(F.col(f"{algo}_rules"), F.col("rule_type"))
         return F.when(F.coalesce(in_band & listed, F.lit(False)), F.lit(1)).otherwise(F.lit(-1))
 
-    return frame.select(
-        *KEYS, "rule_type", *[vote(v.split("_")[0], v.split("_")[1]).alias(v) for v in voters]
-    )
+    extra = [
+        F.when(F.coalesce(cond, F.lit(False)), F.lit(1)).otherwise(F.lit(-1)).alias(name) for name, cond in (extra_voters or {}).items()
+    ]
+    return frame.select(*KEYS, "rule_type", *[vote(v.split("_")[0], v.split("_")[1]).alias(v) for v in voters], *extra)
 
 
 def vote_overlaps(votes: DataFrame) -> DataFrame:

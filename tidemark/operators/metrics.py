@@ -8,6 +8,8 @@ single-scan :func:`tidemark.operators.types.infer_types`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -185,3 +187,26 @@ def approx_profile(df: DataFrame, relative_error: float = 0.02, accuracy: int =
         for i, t in enumerate(types)
     ]
     return _reshape(typed.agg(*aggs), items)
+
+
+def extra_metrics(df: DataFrame, registry: dict[str, dict[str, Callable[[Column], Column]]]) -> DataFrame:
+    """``(column_name, metric, value)`` for caller-supplied aggregate metrics.
+
+    ``registry`` maps a semantic type (``numeric``, ``string``, ``datetime``, ``boolean``,
+    ``other`` or ``any``) to named functions from a coerced column to an aggregate Column,
+    for example ``{"numeric": {"p90": lambda c: F.percentile_approx(c, 0.9)}}``. All of them
+    run in one aggregation over the coerced table; results are cast to double.
+    """
+    typed, types = _typed(df)
+    aggs, items = [], []
+    for i, t in enumerate(types):
+        fns = dict(registry.get("any", {}))
+        fns.update(registry.get(t["semantic_dtype"], {}))
+        for j, (name, fn) in enumerate(fns.items()):
+            alias = f"x{i}_{j}"
+            aggs.append(fn(C.col(t["column_name"])).cast("double").alias(alias))
+            items.append(F.struct(F.lit(t["column_name"]).alias("column_name"), F.lit(name).alias("metric"), F.col(alias).alias("value")))
+    if not aggs:
+        return df.sparkSession.createDataFrame([], "column_name string, metric string, value double")
+    return _reshape(typed.agg(*aggs), items)
+

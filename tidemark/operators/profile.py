@@ -279,18 +279,33 @@ def profile_from_counts(counts: DataFrame, small_keys: bool | None = None) -> Da
     return out.select(*cols)
 
 
-def profile(df: DataFrame, table_name: str = "table", group_by: str | None = None, prefix: str | None = None) -> DataFrame:
+def profile(
+    df: DataFrame,
+    table_name: str = "table",
+    group_by: str | None = None,
+    prefix: str | None = None,
+    extra: dict | None = None,
+) -> DataFrame:
     """Profile every column of ``df``: one row per column with its types and 32 statistics.
 
     With ``group_by``, every distinct value of that column is profiled as a table of its own,
-    named ``prefix`` followed by the value, all slices in the same scans.
+    named ``prefix`` followed by the value, all slices in the same scans. ``extra`` is a
+    metric registry (see :func:`tidemark.operators.metrics.extra_metrics`) whose results are
+    added as further columns, NULL where a metric does not apply.
     """
     if group_by is None:
         name: str | Column = table_name
     else:
         name = F.concat(F.lit(prefix if prefix is not None else f"{table_name}_"), C.col(group_by).cast("string"))
     counts = cut_lineage(value_counts(df, name))
-    return profile_from_counts(counts)
+    profiles = profile_from_counts(counts)
+    if extra and group_by is None:
+        from tidemark.operators.metrics import extra_metrics
+
+        names = sorted({n for fns in extra.values() for n in fns})
+        wide = extra_metrics(df, extra).groupBy("column_name").pivot("metric", names).agg(F.first("value"))
+        profiles = profiles.join(wide, "column_name", "left")
+    return profiles
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:

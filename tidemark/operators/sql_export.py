@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions import columns as C
-from tidemark.functions.vocabulary import AGGREGATE_TOLERANCE, TIMESTAMP_TEXT_FORMAT
+from tidemark.functions.vocabulary import AGGREGATE_TOLERANCE, RULE_TYPES, TIMESTAMP_TEXT_FORMAT
 from tidemark.operators.catalog import Rule
 
 
@@ -120,6 +120,9 @@ def rule_sql(rule: Rule, table: str, order_by: list[str], limit: int = 10) -> tu
 
 
 def export_rule_sql(spark: SparkSession, rules: list[Rule], table: str, order_by: list[str]) -> DataFrame:
-    """``(rule_id, validation_sql, sample_sql)`` for every usable rule."""
-    rows = [(r.rule_id, *rule_sql(r, table, order_by)) for r in rules]
+    """``(rule_id, validation_sql, sample_sql)`` for every usable built-in rule.
+
+    Rule types registered with a Column predicate have no SQL text and are left out.
+    """
+    rows = [(r.rule_id, *rule_sql(r, table, order_by)) for r in rules if r.rule_type in RULE_TYPES]
     return spark.createDataFrame(rows, "rule_id bigint, validation_sql string, sample_sql string")
