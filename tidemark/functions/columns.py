@@ -178,3 +178,8 @@ def epoch_seconds(ts_ntz: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a wall-clock timestamp read as UTC, rounded down."""
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts_ntz)
     return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
+
+
+def sketch_key(text: Column) -> Column:
+    """A one-to-one, never empty key for distinct-count sketches, which skip empty strings."""
+    return F.concat(F.lit("#"), text.cast("string"))

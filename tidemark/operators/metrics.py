@@ -164,10 +164,11 @@ def datetime_bounds(df: DataFrame) -> DataFrame:
     return _reshape(typed.agg(*aggs), items)
 
 
-def approx_profile(df: DataFrame, relative_error: float = 0.02, accuracy: int = 10000) -> DataFrame:
-    """Cheap profile for very large inputs: HyperLogLog distinct counts and approximate medians.
+def approx_profile(df: DataFrame, lg_config_k: int = 14, accuracy: int = 10000) -> DataFrame:
+    """Cheap profile for very large inputs: HLL sketch distinct counts and approximate medians.
 
-    One aggregation with bounded memory per task; no shuffle of rows.
+    One aggregation with bounded memory per task; no shuffle of rows. The sketches keep small
+    sets exactly and have about 0.8% standard error at ``lg_config_k`` 14.
     """
     typed, types = _typed(df)
     aggs = []
@@ -175,7 +176,7 @@ def approx_profile(df: DataFrame, relative_error: float = 0.02, accuracy: int =
         f = df.schema[t["column_name"]]
         c = C.col(t["column_name"])
         text = C.text_form(c, typed.schema[t["column_name"]].dataType) if C.physical_class(f.dataType) != C.OTHER else c.cast("string")
-        aggs.append(F.approx_count_distinct(text, relative_error).alias(f"d{i}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(C.sketch_key(text), lg_config_k)).alias(f"d{i}"))
         if t["semantic_dtype"] == C.NUMERIC:
             aggs.append(F.percentile_approx(c.cast("double"), 0.5, accuracy).alias(f"m{i}"))
     items = [

@@ -98,10 +98,14 @@ def results_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate daily distinct counts of accounts and emails (HyperLogLog++, 2% error)."""
+    """Approximate daily distinct counts of accounts and emails.
+
+    DataSketches HLL sketches (lgConfigK 14, about 0.8% standard error) keep small sets as
+    exact coupon lists and large ones in bounded memory; sketches of days can be merged.
+    """
     df = read_table(spark, folder, TABLE)
     cols = ["account_ref", "email"]
-    agg = df.groupBy("batch_id").agg(*[F.approx_count_distinct(C.col(c), 0.02).alias(c) for c in cols])
+    agg = df.groupBy("batch_id").agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(C.sketch_key(C.col(c)), 14)).alias(c) for c in cols])
     items = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("approx_distinct")) for c in cols]
     return agg.select("batch_id", F.inline(F.array(*items)))
 
