@@ -105,3 +105,8 @@ def test_profile_laws_and_partitioning(spark, data_dir):
                 assert w == pytest.approx(v, rel=1e-9, abs=1e-9), (name, k)
             else:
                 assert w == v, (name, k)
+
+
+def test_shares_are_zero_not_null(spark):
+    p = _profile_one(spark, ["ABC", "DEF"], "s string")
+    assert p["lower_case_strings"] == 0.0 and p["trivial_values"] == 0.0 and p["upper_case_strings"] == 1.0

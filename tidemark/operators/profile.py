@@ -207,9 +207,9 @@ def _key_metrics(cf: DataFrame) -> DataFrame:
         (F.col("_len") / sn).alias("average_string_length"),
         F.col("string_length_min").cast("bigint").alias("string_length_min"),
         F.col("string_length_max").cast("bigint").alias("string_length_max"),
-        (F.col("_lower") / sn).alias("lower_case_strings"),
-        (F.col("_upper") / sn).alias("upper_case_strings"),
-        (F.col("_trivial") / sn).alias("trivial_values"),
+        (F.coalesce(F.col("_lower"), F.lit(0)) / sn).alias("lower_case_strings"),
+        (F.coalesce(F.col("_upper"), F.lit(0)) / sn).alias("upper_case_strings"),
+        (F.coalesce(F.col("_trivial"), F.lit(0)) / sn).alias("trivial_values"),
         C.epoch_seconds(F.col("_lo")).alias("min_timestamp"),
         C.epoch_seconds(F.col("_hi")).alias("max_timestamp"),
     )

@@ -240,3 +240,98 @@ WITH shapes AS ({VALUE_SHAPES_SQL}),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY value_count DESC, shape ASC) AS rk FROM shapes)
 SELECT column_name, shape, value_count FROM ranked WHERE rk = 1 AND column_name NOT IN ('tags', 'device')
 """
+
+
+# Spark type names and inferred semantic types of the landed table's columns in this data set.
+INTAKE_TYPES = {
+    "record_id": ("bigint", "numeric"),
+    "feed_name": ("string", "string"),
+    "account_ref": ("string", "string"),
+    "batch_id": ("int", "numeric"),
+    "loaded_at": ("timestamp_ntz", "datetime"),
+    "event_time": ("timestamp_ntz", "datetime"),
+    "amount": ("double", "numeric"),
+    "amount_text": ("string", "string"),
+    "quantity": ("bigint", "numeric"),
+    "is_active": ("string", "string"),
+    "opt_in": ("int", "boolean"),
+    "event_date": ("string", "string"),
+    "email": ("string", "string"),
+    "country_code": ("string", "string"),
+    "status": ("string", "string"),
+    "note": ("string", "string"),
+    "tags": ("array<string>", "other"),
+    "device": ("struct<os:string,app_version:string>", "other"),
+}
+
+_TYPES_VALUES = ", ".join(f"('{c}', '{d}', '{s}')" for c, (d, s) in INTAKE_TYPES.items())
+_PROFILE_CELLS = _CELLS.replace(
+    "SELECT rid, 'opt_in' AS column_name, 'n' AS kind, CASE WHEN isnan(CAST(\"opt_in\" AS DOUBLE)) THEN NULL ELSE CAST(\"opt_in\" AS VARCHAR) END AS txt",
+    "SELECT rid, 'opt_in' AS column_name, 'b' AS kind, CASE WHEN \"opt_in\" = 1 THEN 'true' WHEN \"opt_in\" = 0 THEN 'false' END AS txt",
+)
+
+PROFILE_TABLE_SQL = f"""
+WITH base AS (SELECT row_number() OVER () AS rid, * FROM intake_records),
+cells AS (
+  {_PROFILE_CELLS}
+),
+types(column_name, dtype, semantic_dtype) AS (VALUES {_TYPES_VALUES}),
+freq AS (
+  SELECT column_name, kind, txt, max(m) AS m, max(ts) AS ts, count(*) AS n
+  FROM cells WHERE txt IS NOT NULL GROUP BY column_name, kind, txt
+),
+counts AS (SELECT column_name, count(*) AS row_count, count(txt) AS pc FROM cells GROUP BY column_name),
+dist AS (
+  SELECT column_name, count(*) AS uv, max(n) AS top, min(n) AS bottom, sum(n * log2(n)) AS nlogn
+  FROM freq GROUP BY column_name
+),
+shapes AS (
+  SELECT column_name, count(*) AS upc, max(s) AS tp, min(s) AS bp FROM (
+    SELECT column_name, {_SHAPE_OF_TXT} AS shape, sum(n) AS s FROM freq GROUP BY column_name, shape
+  ) GROUP BY column_name
+),
+num AS (
+  SELECT column_name, avg(m) AS mean, sum(m) AS sum, median(m) AS median, stddev_pop(m) AS std_dev,
+         var_pop(m) AS variance, min(m) AS min, max(m) AS max,
+         CASE WHEN bool_or(m = 0) THEN 0.0 ELSE exp(avg(ln(m)) FILTER (WHERE m > 0)) END AS geometric_mean
+  FROM cells WHERE kind = 'n' AND m IS NOT NULL GROUP BY column_name
+),
+modes AS (SELECT column_name, first(m ORDER BY n DESC, m ASC) AS mode FROM freq WHERE kind = 'n' GROUP BY column_name),
+str AS (
+  SELECT column_name, count_if(txt = '') AS empty_property, avg(length(txt)) AS average_string_length,
+         min(length(txt)) AS string_length_min, max(length(txt)) AS string_length_max,
+         avg(CASE WHEN regexp_matches(txt, '\\p{{Ll}}') AND NOT regexp_matches(txt, '[\\p{{Lu}}\\p{{Lt}}]') THEN 1.0 ELSE 0.0 END) AS lower_case_strings,
+         avg(CASE WHEN regexp_matches(txt, '\\p{{Lu}}') AND NOT regexp_matches(txt, '[\\p{{Ll}}\\p{{Lt}}]') THEN 1.0 ELSE 0.0 END) AS upper_case_strings,
+         avg(CASE WHEN upper(txt) IN ('NA', 'N/A', 'NULL') THEN 1.0 ELSE 0.0 END) AS trivial_values
+  FROM cells WHERE kind = 's' AND txt IS NOT NULL GROUP BY column_name
+),
+dt AS (
+  SELECT column_name, CAST(floor(epoch_us(min(ts)) / 1000000.0) AS BIGINT) AS min_timestamp,
+         CAST(floor(epoch_us(max(ts)) / 1000000.0) AS BIGINT) AS max_timestamp
+  FROM cells WHERE kind = 't' AND ts IS NOT NULL GROUP BY column_name
+)
+SELECT 'intake_records' AS table_name, t.column_name, t.dtype, t.semantic_dtype,
+  CAST(c.row_count AS BIGINT) AS row_count, CAST(c.pc AS BIGINT) AS property_count,
+  CAST(c.row_count - c.pc AS BIGINT) AS absent_property,
+  CAST(c.pc AS DOUBLE) / c.row_count AS value_present, CAST(c.row_count - c.pc AS DOUBLE) / c.row_count AS value_absent,
+  CAST(coalesce(s.upc, 0) AS BIGINT) AS unique_pattern_count, CAST(coalesce(d.uv, 0) AS BIGINT) AS unique_values_count,
+  CAST(d.top AS BIGINT) AS top_value_counts, CAST(d.bottom AS BIGINT) AS bottom_value_counts,
+  CAST(s.tp AS BIGINT) AS top_pattern_counts, CAST(s.bp AS BIGINT) AS bottom_pattern_counts,
+  CASE WHEN c.pc > 0 THEN greatest(0.0, log2(c.pc) - d.nlogn / c.pc) ELSE 0.0 END AS discrete_entropy,
+  CAST(d.uv AS DOUBLE) / NULLIF(c.pc, 0) AS unique_values,
+  n.mean, CASE WHEN t.semantic_dtype = 'numeric' THEN coalesce(n.sum, 0.0) END AS sum, n.median, n.std_dev, mo.mode, n.min, n.max,
+  CASE WHEN n.std_dev > 0 THEN 3 * (n.mean - n.median) / n.std_dev END AS pearson_skewness,
+  n.geometric_mean, n.variance,
+  CAST(st.empty_property AS BIGINT) AS empty_property, st.average_string_length,
+  CAST(st.string_length_min AS BIGINT) AS string_length_min, CAST(st.string_length_max AS BIGINT) AS string_length_max,
+  st.lower_case_strings, st.upper_case_strings, st.trivial_values,
+  dt.min_timestamp, dt.max_timestamp
+FROM types t
+JOIN counts c ON c.column_name = t.column_name
+LEFT JOIN dist d ON d.column_name = t.column_name
+LEFT JOIN shapes s ON s.column_name = t.column_name
+LEFT JOIN num n ON n.column_name = t.column_name
+LEFT JOIN modes mo ON mo.column_name = t.column_name
+LEFT JOIN str st ON st.column_name = t.column_name
+LEFT JOIN dt ON dt.column_name = t.column_name
+"""
