@@ -79,3 +79,27 @@ def test_global_rank_is_exact_across_partitions(spark):
     df = spark.range(0, 5000, 1, 7).select((F.col("id") * 7919 % 5000).alias("v"))
     ranked = global_rank(df, [F.col("v")]).collect()
     assert sorted((r.v, r["rank"]) for r in ranked) == [(i, i + 1) for i in range(5000)]
+
+
+def _numpy_fit(o, epochs=500, step=0.01):
+    import numpy as np
+
+    o = np.array(o, dtype=float)
+    diag = np.diag(o).copy()
+    mu = np.clip(np.stack([0.6 * diag, 1.4 * diag], axis=1), 0.001, 0.999)
+    off = ~np.eye(len(o), dtype=bool)
+    for _ in range(epochs):
+        resid = np.where(off, 0.5 * mu @ mu.T - o, 0.0)
+        grad = 2.0 * resid @ mu + (0.5 * mu.sum(axis=1) - diag)[:, None]
+        mu = np.clip(mu - step * grad, 0.001, 0.999)
+    return mu
+
+
+def test_label_model_matches_a_numpy_fit(spark):
+    o = [[0.3, 0.0, 0.1, 0.05], [0.0, 0.2, 0.04, 0.02], [0.1, 0.04, 0.25, 0.0], [0.05, 0.02, 0.0, 0.15]]
+    rows = [("r", a, b, o[i][j]) for i, a in enumerate(LB.VOTERS) for j, b in enumerate(LB.VOTERS)]
+    overlaps = spark.createDataFrame(rows, "rule_type string, voter_a string, voter_b string, share double")
+    got = {r.voter: (r.mu_neg, r.mu_pos) for r in LB.fit_label_model(overlaps).collect()}
+    want = _numpy_fit(o)
+    for j, v in enumerate(LB.VOTERS):
+        assert got[v] == pytest.approx(tuple(want[j]), rel=1e-9, abs=1e-12)

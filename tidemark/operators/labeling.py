@@ -8,13 +8,12 @@ and abstain (-1) otherwise. A label model fitted per rule to how often voters fi
 probability and a label for every (column, rule).
 
 All steps are joins, one ``explode`` of the 13 rules and aggregations; the label model is
-fitted on 16 moments per rule, so its cost does not grow with the corpus.
+fitted on 16 moments per rule inside one JVM-side expression, so its cost does not grow with
+the corpus and no Python runs in any task.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,45 +120,65 @@ def vote_overlaps(votes: DataFrame) -> DataFrame:
 
 
 MODEL_DDL = "rule_type string, voter string, mu_pos double, mu_neg double, weight double"
+LOW, HIGH_CLIP = 0.001, 0.999
 
 
-def _fit_moments(pdf: pd.DataFrame, epochs: int, step: float, seed: int) -> pd.DataFrame:
-    """Fit P(voter fires | class) for one rule to its overlap moments by gradient descent.
-
-    The start point and the steps are fixed, so the fit is deterministic; ``seed`` is kept for
-    callers that record it with the model.
-    """
-    index = {v: i for i, v in enumerate(VOTERS)}
-    o = np.zeros((len(VOTERS), len(VOTERS)))
-    for a, b, s in zip(pdf["voter_a"], pdf["voter_b"], pdf["share"]):
-        o[index[a], index[b]] = s
-    diag = np.diag(o).copy()
-    mu = np.stack([0.6 * diag, 1.4 * diag], axis=1)
-    mu = np.clip(mu, 0.001, 0.999)
-    off = ~np.eye(len(VOTERS), dtype=bool)
-    for _ in range(epochs):
-        pred = 0.5 * mu @ mu.T
-        resid = np.where(off, pred - o, 0.0)
-        grad = 2.0 * resid @ mu
-        grad += (0.5 * mu.sum(axis=1) - diag)[:, None] * np.ones_like(mu)
-        mu = np.clip(mu - step * grad, 0.001, 0.999)
-    return pd.DataFrame(
-        {
-            "rule_type": pdf["rule_type"].iloc[0],
-            "voter": VOTERS,
-            "mu_pos": mu[:, 1],
-            "mu_neg": mu[:, 0],
-            "weight": np.log(mu[:, 1] / mu[:, 0]),
-        }
-    )
+def _clip(c):
+    return F.least(F.greatest(c, F.lit(LOW)), F.lit(HIGH_CLIP))
 
 
 def fit_label_model(overlaps: DataFrame, epochs: int = 500, step: float = 0.01, seed: int = 42) -> DataFrame:
     """``(rule_type, voter, mu_pos, mu_neg, weight)``: each voter's estimated reliability per rule.
 
-    One small pandas fit per rule over its 16 moments, run as a grouped map.
+    Moment matching: P(voter j fires | class y) = mu[j][y] with class prior 1/2 is fitted so
+    that 1/2 sum_y mu[j][y] mu[k][y] matches how often voters j and k fire together (j != k)
+    and 1/2 sum_y mu[j][y] matches how often j fires. It starts at precision 0.7
+    (mu = 1.4 and 0.6 times the firing share), takes ``epochs`` gradient steps of ``step`` and
+    clips to [0.001, 0.999]. The descent runs inside one ``aggregate`` expression per rule (a
+    JVM-side loop over ``sequence(1, epochs)``), on the 16 moments of each rule; the start
+    point and steps are fixed, so the fit is deterministic and ``seed`` is only recorded.
     """
-    return overlaps.groupBy("rule_type").applyInPandas(lambda pdf: _fit_moments(pdf, epochs, step, seed), MODEL_DDL)
+    v = len(VOTERS)
+    wide = overlaps.groupBy("rule_type").pivot("voter_a", VOTERS).agg(
+        *[F.first(F.when(F.col("voter_b") == b, F.col("share")), ignorenulls=True).alias(b) for b in VOTERS]
+    )
+    o = [[F.coalesce(F.col(f"{a}_{b}"), F.lit(0.0)) for b in VOTERS] for a in VOTERS]
+    o_struct = F.struct(*[o[j][k].alias(f"o{j}{k}") for j in range(v) for k in range(v)])
+    diag = [F.col("_o")[f"o{j}{j}"] for j in range(v)]
+    start = F.struct(
+        *[_clip(F.lit(0.6) * diag[j]).alias(f"n{j}") for j in range(v)],
+        *[_clip(F.lit(1.4) * diag[j]).alias(f"p{j}") for j in range(v)],
+    )
+
+    def update(acc, _i):
+        mu = [[acc[f"n{j}"], acc[f"p{j}"]] for j in range(v)]
+        oo = [[F.col("_o")[f"o{j}{k}"] for k in range(v)] for j in range(v)]
+        resid = [
+            [(F.lit(0.5) * (mu[j][0] * mu[k][0] + mu[j][1] * mu[k][1]) - oo[j][k]) if j != k else None for k in range(v)]
+            for j in range(v)
+        ]
+        fields = []
+        for y, tag in ((0, "n"), (1, "p")):
+            for j in range(v):
+                grad = F.lit(0.5) * (mu[j][0] + mu[j][1]) - oo[j][j]
+                for k in range(v):
+                    if k != j:
+                        grad = grad + F.lit(2.0) * resid[j][k] * mu[k][y]
+                fields.append((f"{tag}{j}", _clip(mu[j][y] - F.lit(step) * grad)))
+        order = [f"n{j}" for j in range(v)] + [f"p{j}" for j in range(v)]
+        by_name = dict(fields)
+        return F.struct(*[by_name[name].alias(name) for name in order])
+
+    fitted = wide.select("rule_type", o_struct.alias("_o")).select(
+        "rule_type", F.aggregate(F.sequence(F.lit(1), F.lit(epochs)), start, update).alias("mu")
+    )
+    per_voter = F.array(
+        *[
+            F.struct(F.lit(name).alias("voter"), F.col(f"mu.p{j}").alias("mu_pos"), F.col(f"mu.n{j}").alias("mu_neg"))
+            for j, name in enumerate(VOTERS)
+        ]
+    )
+    return fitted.select("rule_type", F.inline(per_voter)).withColumn("weight", F.log(F.col("mu_pos") / F.col("mu_neg")))
 
 
 def weak_labels(votes: DataFrame, model: DataFrame) -> DataFrame:
