@@ -97,13 +97,13 @@ def test_approximations_within_bounds(spark, tiny_dir, intake):
 def test_catalog_merge_is_idempotent(spark, tiny_dir, intake):
     df, _, _ = intake
     from tidemark.session import run_folder
-    from tidemark.sources import write_table
+    from tidemark.sources import read_latest, write_version
 
     stored = run_folder(spark, "catalog_test")
-    write_table(spark.read.parquet(f"{tiny_dir}/rule_specs.parquet"), stored)
+    write_version(spark.read.parquet(f"{tiny_dir}/rule_specs.parquet"), stored, "version", 0)
     validation.merge_bounds(spark, df, stored, ["amount", "quantity"])
-    once = spark.read.parquet(stored).drop("rule_id").collect()
+    once = read_latest(spark, stored, "version").drop("rule_id").collect()
     validation.merge_bounds(spark, df, stored, ["amount", "quantity"])
-    twice = spark.read.parquet(stored).drop("rule_id").collect()
+    twice = read_latest(spark, stored, "version").drop("rule_id").collect()
     assert sorted(map(repr, once)) == sorted(map(repr, twice))
     assert len(once) == spark.read.parquet(f"{tiny_dir}/rule_specs.parquet").count() + 1

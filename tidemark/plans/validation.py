@@ -15,7 +15,7 @@ from tidemark.operators import validate as V
 from tidemark.operators.catalog import CATALOG_DDL, band_error, usable_rules
 from tidemark.operators.median import exact_median
 from tidemark.session import cut_lineage, run_folder
-from tidemark.sources import read_table, write_table
+from tidemark.sources import latest_version, read_latest, read_table, write_table, write_version
 
 TABLE = "intake_records"
 CATALOG = "rule_specs"
@@ -207,9 +207,9 @@ def upsert_rule_catalog(spark: SparkSession, folder: str, columns: tuple[str, ..
     """
     df = read_table(spark, folder, TABLE)
     stored = run_folder(spark, "rule_catalog")
-    write_table(read_table(spark, folder, CATALOG).select(*[F.col(c) for c in _catalog_columns()]), stored)
+    write_version(read_table(spark, folder, CATALOG).select(*[F.col(c) for c in _catalog_columns()]), stored, "version", 0)
     merge_bounds(spark, df, stored, list(columns))
-    return spark.read.parquet(stored)
+    return read_latest(spark, stored, "version")
 
 
 def _catalog_columns() -> list[str]:
@@ -234,8 +234,15 @@ def learned_bounds(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def merge_bounds(spark: SparkSession, df: DataFrame, stored: str, columns: list[str]) -> None:
-    """MERGE the learned bounds into the Parquet catalog at ``stored`` (a folder this run made)."""
-    catalog = spark.read.parquet(stored)
+    """MERGE the learned bounds into the versioned Parquet catalog at ``stored``.
+
+    The catalog keeps one ``version=<n>`` folder per merge; the merge reads the latest and
+    adds the next, so earlier versions stay readable and no file is ever replaced.
+    """
+    version = latest_version(spark, stored, "version")
+    if version is None:
+        raise ValueError(f"no catalog version under {stored}")
+    catalog = read_latest(spark, stored, "version")
     updates = F.broadcast(cut_lineage(learned_bounds(df, columns)))
     keys = ["table_name", "column_name", "rule_type"]
     matched = catalog.join(updates.withColumnRenamed("rho_num", "_new"), keys, "left").withColumn(
@@ -250,5 +257,5 @@ def merge_bounds(spark: SparkSession, df: DataFrame, stored: str, columns: list[
         F.lit(None).cast("array<string>").alias("rho_set"),
         F.lit(0.0).alias("error_tolerance"),
     )
-    merged = cut_lineage(matched.select(*_catalog_columns()).unionByName(inserts.select(*_catalog_columns())))
-    write_table(merged, stored)
+    merged = matched.select(*_catalog_columns()).unionByName(inserts.select(*_catalog_columns()))
+    write_version(merged, stored, "version", version + 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import spread
 
@@ -42,3 +43,22 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+
+
+def write_version(df: DataFrame, path: str, key: str, value: int) -> None:
+    """Write ``df`` as a new ``<key>=<value>`` folder under ``path``; nothing is replaced."""
+    df.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{key}={value}")
+
+
+def latest_version(spark: SparkSession, path: str, key: str) -> int | None:
+    """The largest ``<key>=`` folder under ``path`` (read from the file listing), or None."""
+    try:
+        return spark.read.parquet(path).agg(F.max(key)).first()[0]
+    except Exception:
+        return None
+
+
+def read_latest(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The rows of the latest ``<key>=`` folder under ``path``, without the key column."""
+    v = latest_version(spark, path, key)
+    return spark.read.parquet(path).filter(F.col(key) == v).drop(key)

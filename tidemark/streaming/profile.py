@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.profile import profile_from_counts, value_counts
 from tidemark.session import cut_lineage
-from tidemark.sources import write_table
 
 
 def start_stream_profile(
@@ -29,14 +28,19 @@ def start_stream_profile(
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start profiling the Parquet files landing in ``source``; ``profiles`` is rewritten per batch."""
+    """Start profiling the Parquet files landing in ``source``.
+
+    After every micro-batch the current profile goes to a new ``batch_id=<n>`` folder under
+    ``profiles``; read the latest with :func:`tidemark.sources.read_latest`.
+    """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     exploded = value_counts(stream, table_name, aggregate=False)
     state = exploded.groupBy("table_name", "column_name", "dtype", "txt").agg(F.sum("n").alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         counts = cut_lineage(batch.select("table_name", "column_name", "dtype", "txt", F.col("n").cast("bigint").alias("n")))
-        write_table(profile_from_counts(counts, small_keys=True), profiles)
+        # A re-run of the same micro-batch rewrites only its own folder.
+        profile_from_counts(counts, small_keys=True).write.mode("overwrite").parquet(f"{profiles.rstrip('/')}/batch_id={batch_id}")
 
     writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

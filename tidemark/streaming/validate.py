@@ -9,8 +9,9 @@ streaming state with one ``groupBy`` keyed by ``(rule_id, vtxt, vnum)``:
   every value seen so far.
 
 After every micro-batch ``foreachBatch`` receives the whole state (complete mode), derives
-the results exactly as batch validation does and overwrites the results table. Offsets and
-state live in the checkpoint, so a stopped query resumes without losing or recounting rows.
+the results exactly as batch validation does and writes them as that micro-batch's folder of
+the results table. Offsets and state live in the checkpoint, so a stopped query resumes
+without losing or recounting rows.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.catalog import Rule, band_error, measure_of, rules_frame, text_of, violation
 from tidemark.operators.median import exact_median
-from tidemark.sources import write_table
 
 STATE_KEYS = ["rule_id", "vtxt", "vnum"]
 
@@ -137,14 +137,17 @@ def start_stream_validation(
 ) -> StreamingQuery:
     """Start the streaming validation of Parquet files landing in ``source``.
 
-    ``results`` is rewritten after every micro-batch; ``checkpoint`` holds offsets and state.
+    After every micro-batch the current results go to a new ``batch_id=<n>`` folder under
+    ``results`` (read the latest with :func:`tidemark.sources.read_latest`); ``checkpoint``
+    holds offsets and state.
     With ``available_now`` the query processes what has landed and stops by itself.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
     state = fold_state(rule_records(stream, rules))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_table(results_from_state(batch, rules), results)
+        # A re-run of the same micro-batch rewrites only its own folder.
+        results_from_state(batch, rules).write.mode("overwrite").parquet(f"{results.rstrip('/')}/batch_id={batch_id}")
 
     writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
