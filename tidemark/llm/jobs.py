@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, packing, token_counts, token_files
+from tidemark.llm import language, mixing, packing, token_counts, token_files
 from tidemark.llm.tokens import tokenizer_file
 from tidemark.session import run_folder
 from tidemark.sources import read_table
@@ -35,3 +35,10 @@ def identify_language(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
     model = language.fit(docs, F.when(~held_out, F.col("lang")))
     return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents: sources weigh 5, 2, 1 in turn and share 1.5 times all words."""
+    mixed = mixing.mix(read_table(spark, folder, "documents", False), weights=[5, 2, 1], share=1.5)
+    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, d: total + d["words"])
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.size("draws").alias("n_draws"))

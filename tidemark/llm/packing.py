@@ -1,6 +1,6 @@
 """Packing documents into fixed-length sequences, so that similar documents share a sequence.
 
-Each text becomes a vector of hashed character n-grams, projected to a few dimensions. The cell it
+Each text becomes a vector of hashed byte pairs, projected to a few dimensions. The cell it
 falls in has a key on a Hilbert curve, along which near cells follow each other. Documents are sorted
 by that key across the cluster, and each partition lays its ids end to end and cuts them at the
 sequence length; only a partition's last sequence can be short, and only that one needs padding.
@@ -51,10 +51,10 @@ def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 
 def curve_keys(texts: pa.Array) -> np.ndarray:
-    """The Hilbert key of each text's hashed and projected byte 3-grams."""
+    """The Hilbert key of each text's hashed and projected byte pairs."""
     data, offsets = raw(texts)
-    b = np.concatenate([data, np.zeros(2, np.uint8)]).astype(np.uint32)
-    grams = ((b[:-2] * np.uint32(0x9E3779B1) ^ b[1:-1] * np.uint32(0x85EBCA77) ^ b[2:] * np.uint32(0xC2B2AE3D)) >> np.uint32(22)).astype(np.int64)
+    b = np.append(data, np.uint8(0)).astype(np.uint16)
+    grams = (b[:-1] * np.uint16(31421) + b[1:]) * np.uint16(40503) >> np.uint16(6)
     vectors = np.stack([np.bincount(grams[a:z], minlength=BUCKETS) for a, z in zip(offsets, offsets[1:])]).astype(np.float64)
     vectors = np.sqrt(vectors / np.maximum(vectors.sum(1, keepdims=True), 1))
     directions = np.random.default_rng(7).standard_normal((BUCKETS, DIMENSIONS))
@@ -77,8 +77,8 @@ def pack(docs: DataFrame, tokenizer: bytes, end_id: int, length: int = 2048, doc
         filled *= length  # ids laid out so far, counted from the first that this partition may number
         for batch in slices(batches):
             rows, ids = [], []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                own = words.ids(text) + end
+            for doc, own in zip(batch["doc_id"].to_pylist(), words.ids(batch["text"].to_pylist())):
+                own += end
                 total, start = len(own) // 4, 0
                 while start < total:
                     n = min(length - filled % length, total - start)

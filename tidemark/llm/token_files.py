@@ -33,7 +33,7 @@ def write_token_ids(docs: DataFrame, tokenizer: bytes, path: str, end_id: int, d
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, start = words_of(tokenizer.value), TaskContext.get().partitionId(), 0
         for batch in slices(batches):
-            rows = [words.ids(t) + end for t in batch["text"].to_pylist()]
+            rows = [ids + end for ids in words.ids(batch["text"].to_pylist())]
             ends = np.cumsum([0, *(len(r) // 4 for r in rows)])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
             yield pa.record_batch(

@@ -1,7 +1,8 @@
 """Token ids of whole texts by a tokenizer file, with a cache of the words seen by each worker.
 
-Pre-tokenizers of this family never join what a single space separates, so a text is cut at the
-spaces before a visible character and each distinct piece is encoded once per worker.
+Pre-tokenizers of this family never join what a single space separates, nor a letter and the mark
+after it. So a text is cut at the spaces before a visible character, and each distinct piece is
+encoded once per worker.
 """
 
 from __future__ import annotations
@@ -9,11 +10,12 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 
-import numpy as np
-
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
+MARKS = ".,;:!?|"
 _CUT = re.compile(r" (?=\S)")
+_SPACES = re.compile(r" \s")
 _loaded: dict[str, "Words"] = {}
 
 
@@ -23,37 +25,55 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
-class Words(dict):
-    """The ids of each piece of text, as little-endian unsigned 32-bit integers."""
+class Words:
+    """Encodes texts as unsigned 32-bit ids, remembering the ids of each piece that follows a space."""
 
     def __init__(self, content: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(content.decode())
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(piece) > 2 and piece[-1] in ".,;:!?|" and piece[-2].isalpha():
-            ids = self[piece[:-1]] + self[piece[-1]]  # a letter and a mark are never joined
-        else:
-            ids = self.encode(piece)
-        if len(piece) < 100:
-            self[piece] = ids
-        return ids
-
-    def ids(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if any(s in text for s in self.special):
-            return self.encode(text)
-        first, *rest = _CUT.split(text)
-        return b"".join([self[first], *[self[" " + x] for x in rest]])
+        self.lower = b'"Lowercase"' in content
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words not seen since the cache last filled up
+        self.marks = dict(zip(MARKS, self.encode(list(MARKS))))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def cut(self, text: str) -> list[str]:
+        """The first piece, then those that follow a space."""
+        if self.lower:
+            try:  # in these characters, lower-casing ahead of the tokenizer changes nothing
+                text.encode("latin-1")
+                text = text.lower()
+            except UnicodeEncodeError:
+                pass
+        return _CUT.split(text) if text[-1:] == " " or _SPACES.search(text) else text.split(" ")
+
+    def learn(self, pieces: set[str]) -> None:
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        missing = pieces.difference(self.known)
+        self.known.update((w, self.older[w]) for w in missing.intersection(self.older))
+        missing = missing.difference(self.older)
+        marked = [w for w in missing if len(w) > 1 and w[-1] in self.marks and w[-2].isalpha()]
+        stems = {w[:-1] for w in marked}.difference(self.known)
+        self.known.update((w, self.older[w]) for w in stems.intersection(self.older))
+        plain = list(missing.difference(marked).union(stems).difference(self.known))
+        self.known.update(zip(plain, self.encode([" " + w for w in plain])))
+        for w in marked:
+            self.known[w] = self.known[w[:-1]] + self.marks[w[-1]]
+
+    def ids(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text, as little-endian bytes; null texts have none."""
+        texts = [t or "" for t in texts]
+        whole = {i for i, t in enumerate(texts) if any(s in t for s in self.special)}
+        pieces = [[t] if i in whole else self.cut(t) for i, t in enumerate(texts)]
+        self.learn(set().union(*(p[1:] for p in pieces)))
+        known = self.known.__getitem__
+        return [first + b"".join(map(known, p[1:])) for first, p in zip(self.encode([p[0] for p in pieces]), pieces)]
 
 
 def words_of(content: bytes) -> Words:
