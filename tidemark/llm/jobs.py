@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, mixing, packing, token_counts, token_files
+from tidemark.llm import language, mixing, near_duplicates, packing, token_counts, token_files, top_k, vector_duplicates
 from tidemark.llm.tokens import tokenizer_file
 from tidemark.session import run_folder
 from tidemark.sources import read_table
@@ -42,3 +42,18 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix(read_table(spark, folder, "documents", False), weights=[5, 2, 1], share=1.5)
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, d: total + d["words"])
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.size("draws").alias("n_draws"))
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose two-word shingles overlap by 80% and keep one of each group."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents", False), words=2, percent=80)
+
+
+def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector with all others."""
+    return top_k.top_k(read_table(spark, folder, "embeddings", False), F.col("vec_id") % 100 == 0)
+
+
+def find_vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Link vectors of a label with cosine 0.93 or more and keep one of each component."""
+    return vector_duplicates.vector_duplicates(read_table(spark, folder, "embeddings", False))
