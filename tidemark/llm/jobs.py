@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, mixing, near_duplicates, packing, token_counts, token_files, top_k, vector_duplicates
+from tidemark.llm import language, mixing, near_duplicates, packing, personal_data, token_counts, token_files, top_k, vector_duplicates
 from tidemark.llm.tokens import tokenizer_file
 from tidemark.session import run_folder
 from tidemark.sources import read_table
@@ -57,3 +57,13 @@ def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def find_vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Link vectors of a label with cosine 0.93 or more and keep one of each component."""
     return vector_duplicates.vector_duplicates(read_table(spark, folder, "embeddings", False))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and place the personal data and credentials of every document."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents", False).select("doc_id", "text")).drop("text")
+    of = lambda kind: F.filter("personal_data", lambda s: s["kind"] == kind)
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("personal_data", lambda s: s["kind"] != "secret")
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts[:4], F.sha2(written(base), 256).alias("base_sha256"), written("personal_data").alias("spans"), counts[4])
