@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, mixing, near_duplicates, packing, personal_data, token_counts, token_files, top_k, vector_duplicates
+from tidemark.llm import language, mixing, near_duplicates, packing, personal_data, repeats, token_counts, token_files, top_k, vector_duplicates
 from tidemark.llm.tokens import tokenizer_file
 from tidemark.session import run_folder
 from tidemark.sources import read_table
@@ -67,3 +67,8 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("personal_data", lambda s: s["kind"] != "secret")
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts[:4], F.sha2(written(base), 256).alias("base_sha256"), written("personal_data").alias("spans"), counts[4])
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every byte that lies in a 200-byte string which starts anywhere else in the documents."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents", False)).drop("kept")

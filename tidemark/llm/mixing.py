@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrow import map_batches
@@ -62,14 +62,19 @@ def shard_quotas(draws: np.ndarray, shards: int, shard: int, seed: int) -> tuple
     return left, first
 
 
+def row_key(seed: int, doc_id: str, text: str) -> Column:
+    """What places a document in its source's random order."""
+    return F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
+
+
 def mix(docs: DataFrame, weights: list[float], share: float, most: float = 2.0, seed: int = 17, whole: bool = False, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """One row per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``draws``.
+    """One row per document: ``doc_id``, ``row_key``, ``source``, ``size``, ``source_size``, ``target`` and ``draws``.
 
     ``draws`` lists each time the mix takes it, as (copy, shard, words, order_key). With ``whole`` the last
     document of a source is taken whole or not at all, whichever is nearer to the target.
     """
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
-    hashed = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
+    hashed = row_key(seed, doc_id, text)
     rows = cut_lineage(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.alias("size"), hashed.alias("hash")))
     sources = cut_lineage(source_targets(rows.select("source", "size"), weights, share, most))
     plan = sources.withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS)).withColumn("goal", F.round("target").cast("long"))
@@ -109,4 +114,12 @@ def mix(docs: DataFrame, weights: list[float], share: float, most: float = 2.0,
     words = lambda c: F.when(c["copy"] < F.col("passes"), F.col("size")).otherwise(F.col("last"))
     taken = F.transform("copies", lambda c: F.struct(c["copy"].alias("copy"), c["shard"].alias("shard"), words(c).alias("words"), F.xxhash64(F.lit(seed), "hash", c["copy"]).alias("order_key")))
     taken = F.coalesce(F.filter(taken, lambda d: d["words"] > 0), F.array().cast("array<struct<copy:bigint,shard:bigint,words:bigint,order_key:bigint>>"))
-    return rows.select("doc_id", "source", "size", "source_size", "target", taken.alias("draws"))
+    return rows.select("doc_id", F.col("hash").alias("row_key"), "source", "size", "source_size", "target", taken.alias("draws"))
+
+
+def mixed_documents(docs: DataFrame, weights: list[float], share: float, most: float = 2.0, seed: int = 17, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The rows of ``docs`` as often as a mix of whole documents takes them, with all their columns."""
+    mixed = mix(docs, weights, share, most, seed, True, doc_id, text, source).filter(F.size("draws") > 0)
+    times = mixed.groupBy("row_key").agg(F.max(F.size("draws")).alias("times"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), row_key(seed, doc_id, text).alias("row_key")).join(times, "row_key")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
