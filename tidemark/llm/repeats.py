@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrow import map_batches, mix, powers, prefix_hashes, raw, slices
-from tidemark.llm.suffix_order import sorted_suffixes
-from tidemark.session import cut_lineage
+from tidemark.llm.suffix_order import repeated_windows
+from tidemark.session import cut_lineage, run_folder
 
 ANCHOR = 40
-COLLECTION_BYTES = 2 << 20
+COLLECTION_BYTES = 1 << 17
 ROW = ["row_a", "row_b"]
 
 
@@ -86,9 +86,7 @@ def find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     def repeats() -> pa.RecordBatch:
         rows, texts = list(held), list(held.values())
         ends = np.cumsum([len(t) for t in texts])
-        begins, common = sorted_suffixes(np.frombuffer(b"".join(texts), np.uint8), ends, np.array([len(t) for t in texts]), length)
-        twice = common >= length
-        found = np.sort(begins[twice | np.append(twice[1:], False)])
+        found = repeated_windows(texts, length)
         owner = np.searchsorted(ends, found, side="right")
         run = np.flatnonzero((np.diff(found, prepend=-2) != 1) | (np.diff(owner, prepend=-1) != 0))
         stop = found[np.append(run[1:], len(found))[: len(run)] - 1] + length
@@ -151,7 +149,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["half", *ROW, "start", "segment"])
 
     unlike = map_batches(stored.join(unlike, ROW), halves, "half long, row_a long, row_b long, start long, segment binary")
-    unlike = cut_lineage(unlike)
+    path = run_folder(docs.sparkSession, "segments")  # neighbours are alike, so the table is far smaller than a checkpoint
+    unlike.write.option("compression", "zstd").parquet(path)
+    unlike = docs.sparkSession.read.parquet(path)
     unlike = unlike.join(unlike.groupBy("half").count().filter("count > 1").select("half"), "half")
     partly = map_batches(unlike.repartition("half").sortWithinPartitions("half"), lambda b: find_repeats(b, length), "row_a long, row_b long, start long, stop long")
 
