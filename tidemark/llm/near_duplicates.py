@@ -6,8 +6,10 @@
 2. Runs of bins (bands) are hashed into buckets. In each bucket every document is a candidate of one
    centre only, so the candidate pairs grow with the rows, not with the square of a bucket.
 3. Candidate pairs are grouped by cluster, so that a set travels once, and are confirmed on full sets.
-4. A bucket may still hold documents that no confirmed link joins, since not every pair of near copies
-   shares the centre's words. Those outside the bucket's largest component are compared with the others.
+4. A bucket may still hold documents that no confirmed link joins, since two near copies of a text may
+   be less alike than each is to the text. They are compared with the bucket's most linked document next.
+   Those that stay outside their bucket's largest component are at last compared with their whole cluster, in
+   cells that each hold a bounded part of it and return one link per component.
 
 With the defaults, two sets at the threshold share no bucket with probability 3e-6; from there on
 nothing is estimated or capped.
@@ -23,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrow import find_package, map_batches, mix, slices, word_hashes
@@ -85,29 +87,34 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     return map_batches(docs, sign, "doc_id long, n_shingles long, set_x long, set_y long, buckets array<long>")
 
 
-def confirm(docs: DataFrame, pairs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough.
-
-    A cluster is cut into groups of about ``CELL_DOCS`` documents; a cell is a pair of groups and gets
-    each document of its pairs once. ``clusters`` has (node, component, cluster_size).
-    """
-    group = F.pmod(F.xxhash64("node"), F.ceil(F.col("cluster_size") / CELL_DOCS))
-    placed = clusters.select("node", "component", group.alias("part"))
-    a, b = (placed.select(F.col("node").alias(x), F.col("component").alias("cluster"), F.col("part").alias(f"part_{x}")) for x in "ab")
-    pairs = pairs.join(a, "a").join(b.drop("cluster"), "b")
-    pairs = cut_lineage(pairs.select("cluster", F.least("part_a", "part_b").alias("low"), F.greatest("part_a", "part_b").alias("high"), "a", "b"))
-    cell = ["cluster", "low", "high"]
-    needed = pairs.select(*cell, F.explode(F.array("a", "b")).alias("doc_id")).distinct().groupBy("doc_id").agg(F.collect_list(F.struct(*cell)).alias("cells"))
+def sets_by_cell(docs: DataFrame, needed: DataFrame, words: int) -> DataFrame:
+    """The shingle sets of the documents in ``needed`` (node and the fields of a cell), once per cell."""
+    fields = [c for c in needed.columns if c != "node"]
+    needed = needed.groupBy(F.col("node").alias("doc_id")).agg(F.collect_list(F.struct(*fields)).alias("cells"))
+    kind = f"array<struct<{', '.join(f'{c}: long' for c in fields)}>>"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = pa.array([s.tobytes() for s in shingle_sets(batch["text"], words)], pa.binary())
             yield pa.record_batch({"doc_id": batch["doc_id"], "cells": batch["cells"], "shingles": sets})
 
-    kind = "array<struct<cluster: long, low: long, high: long>>"
     wanted = docs.join(needed, "doc_id").select("doc_id", "text", F.col("cells").cast(kind).alias("cells"))
     sets = map_batches(wanted, encode, f"doc_id long, cells {kind}, shingles binary")
-    sets = sets.select(F.explode("cells").alias("cell"), "doc_id", "shingles").select("cell.*", "doc_id", "shingles")
+    return sets.select(F.explode("cells").alias("cell"), "doc_id", "shingles").select("cell.*", "doc_id", "shingles")
+
+
+def confirm(docs: DataFrame, pairs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough.
+
+    A cluster is cut into groups of about ``CELL_DOCS`` documents; a cell is a pair of groups and gets
+    each document of its pairs once. ``clusters`` has (node, cluster, cluster_size).
+    """
+    placed = clusters.select("node", "cluster", group("node", "cluster_size").alias("part"))
+    a, b = (placed.select(F.col("node").alias(x), "cluster", F.col("part").alias(f"part_{x}")) for x in "ab")
+    pairs = pairs.join(a, "a").join(b.drop("cluster"), "b")
+    pairs = cut_lineage(pairs.select("cluster", F.least("part_a", "part_b").alias("low"), F.greatest("part_a", "part_b").alias("high"), "a", "b"))
+    cell = ["cluster", "low", "high"]
+    sets = sets_by_cell(docs, pairs.select(*cell, F.explode(F.array("a", "b")).alias("node")).distinct(), words)
 
     def compare(sets: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
         by_id = {i: np.frombuffer(s, np.uint64) for i, s in zip(sets["doc_id"], sets["shingles"])}
@@ -124,6 +131,48 @@ def confirm(docs: DataFrame, pairs: DataFrame, clusters: DataFrame, words: int,
     return sets.groupBy(*cell).cogroup(pairs.groupBy(*cell)).applyInPandas(compare, "a long, b long")
 
 
+def group(node: str, size: str) -> Column:
+    return F.pmod(F.xxhash64(node), F.ceil(F.col(size) / CELL_DOCS))
+
+
+def confirm_rest(docs: DataFrame, outside: DataFrame, clusters: DataFrame, joined: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between the documents ``outside`` (node) and other components of their clusters, one per component."""
+    members = clusters.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    outside = members.join(outside, "node", "left_semi")
+    members = members.join(outside.groupBy("cluster").agg(F.count("*").alias("n_outside")), "cluster")
+    outside = members.join(outside.select("node"), "node", "left_semi")
+    each = lambda size: F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(size) / CELL_DOCS) - 1))
+    asked = outside.select("node", "cluster", group("node", "n_outside").alias("low"), each("cluster_size").alias("high"), "component", F.lit(1).alias("asks"))
+    others = members.select("node", "cluster", each("n_outside").alias("low"), group("node", "cluster_size").alias("high"), "component", F.lit(0).alias("asks"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        asks = rows["asks"].to_numpy() == 1
+        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        values = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        starts = np.cumsum([0, *sizes[:-1]])
+        node, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
+        linked = []
+        for i in np.flatnonzero(asks):
+            has = np.zeros(values.max() + 1, np.int64)
+            has[values[starts[i] : starts[i] + sizes[i]]] = 1
+            both = np.add.reduceat(has[values], starts)
+            alike = (100 * both >= percent * (sizes[i] + sizes - both)) & ~asks & (component != component[i])
+            linked += [(node[i], node[j]) for j in np.flatnonzero(alike)[np.unique(component[alike], return_index=True)[1]]]
+        return pd.DataFrame(linked, columns=["a", "b"], dtype="int64")
+
+    sets = sets_by_cell(docs, asked.union(others), words)
+    return sets.groupBy("cluster", "low", "high").applyInPandas(compare, "a long, b long")
+
+
+def unjoined(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with the ``largest`` of the bucket."""
+    inside = members.join(joined, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    sizes = inside.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
+    return inside.join(largest.filter("parts > 1"), "bucket")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -142,20 +191,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
 
     stars = members.filter("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
     stars = cut_lineage(stars)
-    clusters = components(stars)
-    clusters = cut_lineage(clusters.join(clusters.groupBy("component").agg(F.count("*").alias("cluster_size")), "component"))
+    clusters = components(stars).withColumnRenamed("component", "cluster")
+    clusters = cut_lineage(clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("cluster_size")), "cluster"))
     links = cut_lineage(confirm(docs, stars, clusters, words, percent))
-    joined = components(links)
 
-    inside = members.join(joined, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    sizes = inside.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts")).filter("parts > 1")
-    inside = cut_lineage(inside.join(largest, "bucket"))
-    outside = inside.filter("component != largest").select("bucket", F.col("node").alias("x"), F.col("component").alias("component_x"))
-    rest = outside.join(inside, "bucket").filter("component != component_x")
-    rest = rest.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
-    more = cut_lineage(confirm(docs, rest, clusters, words, percent))
-    joined = components(links.union(more))
+    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    open_members = cut_lineage(unjoined(members, components(links)).join(degree, "node", "left"))
+    hubs = open_members.groupBy("bucket").agg(F.max(F.struct(F.coalesce("degree", F.lit(0)), "node", "component")).alias("hub"))
+    spokes = open_members.join(hubs, "bucket").filter("component != hub.component")
+    spokes = spokes.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+    links = links.union(cut_lineage(confirm(docs, spokes, clusters, words, percent)))
+
+    joined = components(links)
+    outside = cut_lineage(unjoined(members, joined).filter("component != largest").select("node").distinct())
+    joined = components(links.union(cut_lineage(confirm_rest(docs, outside, clusters, joined, words, percent))))
 
     classes = classes.join(joined, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component_id"))
     found = signed.drop("buckets").join(classes, same_set, "left")
