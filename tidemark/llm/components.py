@@ -11,10 +11,10 @@ from tidemark.session import cut_lineage
 def components(links: DataFrame) -> DataFrame:
     """Per linked node of ``links`` (a, b): ``node`` and ``component``, its smallest reachable node.
 
-    Each round points every node to its smallest neighbour, and on to that one's own choice, then
-    replaces the nodes of all links by what they point to. This at least halves the longest path, so the
-    rounds grow with its logarithm. Pointing uses a minimum per node, so that a node with very many
-    links costs one row per task, not one group in memory.
+    Each round points every node to its smallest neighbour and follows the pointers to their end, doubling
+    the stride each time; then the ends replace the nodes of all links. An end has a neighbour that points
+    elsewhere, so at least half of the linked nodes go in each round. Pointing uses a minimum per node, so
+    that a node with very many links costs one row per task, not one group in memory.
     """
     links = links.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).filter("a != b")
     links = cut_lineage(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
@@ -23,8 +23,12 @@ def components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         choice = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("to"))
         choice = cut_lineage(choice)
-        onward = choice.select(F.col("node").alias("to"), F.col("to").alias("next"))
-        choice = cut_lineage(choice.join(onward, "to").select("node", F.col("next").alias("to")))
+        moving = True
+        while moving:
+            onward = choice.select(F.col("node").alias("to"), F.col("to").alias("next"))
+            step = cut_lineage(choice.join(onward, "to").select("node", "to", "next"))
+            moving = not step.filter("to != next").isEmpty()
+            choice = step.select("node", F.col("next").alias("to"))
         labels = labels.join(choice.withColumnRenamed("node", "component"), "component", "left")
         labels = cut_lineage(labels.select("node", F.coalesce("to", "component").alias("component")))
         for end in ("a", "b"):
