@@ -66,16 +66,16 @@ def is_floating(data_type: T.DataType) -> bool:
 
 
 def clean(c: Column, data_type: T.DataType) -> Column:
-    """The value with NaN turned into NULL; every other value is unchanged."""
+    """The value with NaN turned into NULL and -0.0 into 0.0; every other value is unchanged."""
     if is_floating(data_type):
-        return F.when(F.isnan(c), F.lit(None).cast(data_type)).otherwise(c)
+        return F.when(F.isnan(c), F.lit(None).cast(data_type)).otherwise(c + F.lit(0.0).cast(data_type))
     return c
 
 
 def text_form(c: Column, data_type: T.DataType) -> Column:
     """Spark's cast to string, except timestamps, which keep all six fraction digits. NaN is NULL."""
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(c, TIMESTAMP_TEXT_FORMAT)
+        return timestamp_text(c)
     return clean(c, data_type).cast("string")
 
 
@@ -149,7 +149,7 @@ def datetime_value(text: Column, fmt: Column) -> Column:
     """The text read as a timestamp without time zone in the given format.
 
     Dates give midnight; fractions are cut to microseconds; an offset (format 6) is converted
-    to UTC wall time and 'Z' (format 7) means UTC. Impossible dates give NULL. The result does
+    to UTC wall time and 'Z' (format 7) means UTC. Impossible dates and offsets give NULL. The result does
     not depend on the session time zone.
     """
     dmy = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
@@ -158,7 +158,8 @@ def datetime_value(text: Column, fmt: Column) -> Column:
     off_h = F.regexp_extract(text, r"[+-](\d{2}):?\d{2}$", 1).cast("int")
     off_m = F.regexp_extract(text, r"[+-]\d{2}:?(\d{2})$", 1).cast("int")
     offset = F.make_dt_interval(F.lit(0), sign * off_h, sign * off_m, F.lit(0))
-    utc6 = local6.try_cast("timestamp_ntz") - offset
+    possible = (off_m <= 59) & (off_h * 60 + off_m <= 18 * 60)
+    utc6 = F.when(possible, local6.try_cast("timestamp_ntz") - offset)
     local7 = F.regexp_replace(F.regexp_replace(text, "Z$", ""), "T", " ").try_cast("timestamp_ntz")
     return (
         F.when(fmt == 1, _date_at_midnight(text))
@@ -171,13 +172,21 @@ def datetime_value(text: Column, fmt: Column) -> Column:
 
 
 def timestamp_text(ts: Column) -> Column:
-    return F.date_format(ts, TIMESTAMP_TEXT_FORMAT)
+    """``yyyy-MM-dd HH:mm:ss`` with six fraction digits.
+
+    The wall-clock time is written as it is: formatting functions would read it in the session's zone
+    and move times that the zone skips.
+    """
+    text = ts.cast("timestamp_ntz").cast("string")
+    fraction = F.when(F.contains(text, F.lit(".")), F.substring_index(text, ".", -1)).otherwise("")
+    return F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 6, "0"))
 
 
 def epoch_seconds(ts_ntz: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a wall-clock timestamp read as UTC, rounded down."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts_ntz)
-    return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
+    wall = ts_ntz.cast("timestamp_ntz")
+    days = F.datediff(wall.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 86_400 + F.hour(wall) * 3_600 + F.minute(wall) * 60 + F.second(wall)
 
 
 def sketch_key(text: Column) -> Column:

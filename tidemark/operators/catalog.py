@@ -182,7 +182,8 @@ def violation(rule: Rule) -> Column:
         if rule.rho_set is None:
             raise ValueError(f"rule {rule.rule_id}: its value set is checked by a join, not an expression")
         text = text_of(rule)
-        cond = text.isNotNull() & ~text.isin(list(rule.rho_set))
+        allowed = [v for v in rule.rho_set if v is not None]  # a NULL member allows nothing, as in a join
+        cond = text.isNotNull() & ~text.isin(allowed)
     elif t == "matches_pattern":
         text = text_of(rule)
         cond = text.isNotNull() & (C.shape(text) != F.lit(rule.rho_text))

@@ -30,7 +30,7 @@ def _write_profiles(spark: SparkSession, profiles: DataFrame, name: str = "profi
 
 def read_sample(spark: SparkSession, folder: str, limit: int | None = 100_000) -> DataFrame:
     """Up to ``limit`` rows of the landed table, all columns, values unchanged."""
-    return sample_rows(_intake(spark, folder), limit)
+    return sample_rows(read_table(spark, folder, TABLE, spread_rows=False), limit)
 
 
 def infer_types(spark: SparkSession, folder: str) -> DataFrame:

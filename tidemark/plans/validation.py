@@ -48,8 +48,8 @@ def aggregate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def violating_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Up to ten offending rows of every row-level rule, first by record id and load time."""
-    df, _, rules = _inputs(spark, folder, inline_limit=None)
-    return V.violating_rows(df, rules, SAMPLE_ORDER, limit=10)
+    df, catalog, rules = _inputs(spark, folder)
+    return V.violating_rows(df, rules, SAMPLE_ORDER, limit=10, catalog=catalog)
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:

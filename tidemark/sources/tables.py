@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +55,9 @@ def latest_version(spark: SparkSession, path: str, key: str) -> int | None:
     """The largest ``<key>=`` folder under ``path`` (read from the file listing), or None."""
     try:
         return spark.read.parquet(path).agg(F.max(key)).first()[0]
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
