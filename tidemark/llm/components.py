@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import cut_lineage
+from tidemark.llm.tables import store
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -17,22 +17,22 @@ def components(links: DataFrame) -> DataFrame:
     that a node with very many links costs one row per task, not one group in memory.
     """
     links = links.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).filter("a != b")
-    links = cut_lineage(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = store(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
     while not links.isEmpty():
         both = links.union(links.select("b", "a"))
         choice = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("to"))
-        choice = cut_lineage(choice)
+        choice = store(choice)
         moving = True
         while moving:
             onward = choice.select(F.col("node").alias("to"), F.col("to").alias("next"))
-            step = cut_lineage(choice.join(onward, "to").select("node", "to", "next"))
+            step = store(choice.join(onward, "to").select("node", "to", "next"))
             moving = not step.filter("to != next").isEmpty()
             choice = step.select("node", F.col("next").alias("to"))
         labels = labels.join(choice.withColumnRenamed("node", "component"), "component", "left")
-        labels = cut_lineage(labels.select("node", F.coalesce("to", "component").alias("component")))
+        labels = store(labels.select("node", F.coalesce("to", "component").alias("component")))
         for end in ("a", "b"):
             links = links.join(choice.select(F.col("node").alias(end), "to"), end).drop(end).withColumnRenamed("to", end)
         links = links.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links = cut_lineage(links.distinct())
+        links = store(links.distinct())
     return labels

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrow import map_batches
-from tidemark.session import cut_lineage
+from tidemark.llm.tables import store
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_ROWS = 256
@@ -75,8 +75,8 @@ def mix(docs: DataFrame, weights: list[float], share: float, most: float = 2.0,
     """
     size = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
     hashed = row_key(seed, doc_id, text)
-    rows = cut_lineage(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.alias("size"), hashed.alias("hash")))
-    sources = cut_lineage(source_targets(rows.select("source", "size"), weights, share, most))
+    rows = store(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), size.alias("size"), hashed.alias("hash")))
+    sources = store(source_targets(rows.select("source", "size"), weights, share, most))
     plan = sources.withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS)).withColumn("goal", F.round("target").cast("long"))
     plan = plan.withColumn("passes", F.when(F.col("source_size") > 0, F.expr("goal div source_size")).otherwise(0)).withColumn("rest", F.col("goal") - F.col("passes") * F.col("source_size"))
     placed = rows.join(plan.withColumnRenamed("source", "_source"), rows["source"].eqNullSafe(F.col("_source"))).drop("_source")
@@ -86,7 +86,7 @@ def mix(docs: DataFrame, weights: list[float], share: float, most: float = 2.0,
     order = Window.partitionBy("source_no").orderBy(F.xxhash64(F.lit(seed), "source_no", "block"), "block")  # a row per block
     before = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     blocks = blocks.withColumn("position", F.row_number().over(order) - 1).withColumn("open", F.greatest(F.col("rest") - before, F.lit(0)))
-    blocks = cut_lineage(blocks.withColumn("times", F.col("passes") + (F.col("open") > 0).cast("long")))
+    blocks = store(blocks.withColumn("times", F.col("passes") + (F.col("open") > 0).cast("long")))
 
     drawn = {r["source_no"]: r["n"] for r in blocks.groupBy("source_no").agg(F.sum("times").alias("n")).collect()}  # a number per source
     draws = np.array([drawn[i] for i in range(len(drawn))], np.int64)

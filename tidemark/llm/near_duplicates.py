@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrow import find_package, map_batches, mix, slices, word_hashes
 from tidemark.llm.components import components
-from tidemark.session import cut_lineage
+from tidemark.llm.tables import store
 
 BANDS, BAND_BINS = 42, 6
 BINS = BANDS * BAND_BINS
@@ -112,7 +112,7 @@ def confirm(docs: DataFrame, pairs: DataFrame, clusters: DataFrame, words: int,
     placed = clusters.select("node", "cluster", group("node", "cluster_size").alias("part"))
     a, b = (placed.select(F.col("node").alias(x), "cluster", F.col("part").alias(f"part_{x}")) for x in "ab")
     pairs = pairs.join(a, "a").join(b.drop("cluster"), "b")
-    pairs = cut_lineage(pairs.select("cluster", F.least("part_a", "part_b").alias("low"), F.greatest("part_a", "part_b").alias("high"), "a", "b"))
+    pairs = store(pairs.select("cluster", F.least("part_a", "part_b").alias("low"), F.greatest("part_a", "part_b").alias("high"), "a", "b"))
     cell = ["cluster", "low", "high"]
     sets = sets_by_cell(docs, pairs.select(*cell, F.explode(F.array("a", "b")).alias("node")).distinct(), words)
 
@@ -180,31 +180,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     component is the smallest id reachable by links, and the document with that id is kept.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signed = cut_lineage(signatures(docs, words))
+    signed = store(signatures(docs, words))
     same_set = ["n_shingles", "set_x", "set_y"]
-    classes = cut_lineage(signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("node")))
+    classes = store(signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("node")))
 
     single = signed.join(classes.select("node").withColumnRenamed("node", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     spread = single.select(F.col("doc_id").alias("node"), F.explode("buckets").alias("bucket"))
     shared = spread.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("centre")).filter("n > 1")
-    members = cut_lineage(spread.join(shared, "bucket"))  # only documents that share a bucket
+    members = store(spread.join(shared, "bucket"))  # only documents that share a bucket
 
     stars = members.filter("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-    stars = cut_lineage(stars)
+    stars = store(stars)
     clusters = components(stars).withColumnRenamed("component", "cluster")
-    clusters = cut_lineage(clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("cluster_size")), "cluster"))
-    links = cut_lineage(confirm(docs, stars, clusters, words, percent))
+    clusters = store(clusters.join(clusters.groupBy("cluster").agg(F.count("*").alias("cluster_size")), "cluster"))
+    links = store(confirm(docs, stars, clusters, words, percent))
 
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-    open_members = cut_lineage(unjoined(members, components(links)).join(degree, "node", "left"))
+    open_members = store(unjoined(members, components(links)).join(degree, "node", "left"))
     hubs = open_members.groupBy("bucket").agg(F.max(F.struct(F.coalesce("degree", F.lit(0)), "node", "component")).alias("hub"))
     spokes = open_members.join(hubs, "bucket").filter("component != hub.component")
     spokes = spokes.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
-    links = links.union(cut_lineage(confirm(docs, spokes, clusters, words, percent)))
+    links = links.union(store(confirm(docs, spokes, clusters, words, percent)))
 
     joined = components(links)
-    outside = cut_lineage(unjoined(members, joined).filter("component != largest").select("node").distinct())
-    joined = components(links.union(cut_lineage(confirm_rest(docs, outside, clusters, joined, words, percent))))
+    outside = store(unjoined(members, joined).filter("component != largest").select("node").distinct())
+    joined = components(links.union(store(confirm_rest(docs, outside, clusters, joined, words, percent))))
 
     classes = classes.join(joined, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component_id"))
     found = signed.drop("buckets").join(classes, same_set, "left")

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrow import map_batches, mix, powers, prefix_hashes, raw, slices
 from tidemark.llm.suffix_order import repeated_windows
-from tidemark.session import cut_lineage, run_folder
+from tidemark.llm.tables import store
+from tidemark.session import run_folder
 
 ANCHOR = 40
 COLLECTION_BYTES = 1 << 17
@@ -113,8 +114,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
     docs = docs.withColumns({"row_a": F.coalesce("doc_id", F.lit(0)), "row_b": F.xxhash64("doc_id", "text")})
     cut = segments(docs, length)
     again = cut.groupBy("anchor").count().filter("count > 1").select("anchor")
-    shared = cut_lineage(cut.join(again, "anchor"))
-    kinds = cut_lineage(shared.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct(*ROW, "place")).alias("one")))
+    shared = store(cut.join(again, "anchor"))
+    kinds = store(shared.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct(*ROW, "place")).alias("one")))
     start, size = F.shiftright("place", 24), F.col("place").bitwiseAND(4095)
     copied = shared.join(kinds.filter("n > 1").select("anchor", "content"), ["anchor", "content"])
     copied = copied.select(*ROW, start.alias("start"), (start + size).alias("stop"))

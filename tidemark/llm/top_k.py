@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrow import find_package
-from tidemark.session import cut_lineage
+from tidemark.llm.tables import store
 
 BLOCK_ROWS = 256
 CELL_ROWS, CELL_QUERIES = 8192, 1024
@@ -72,7 +72,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
     whole = F.transform(F.col(vector), lambda x: F.floor(x.cast("double") * scale))
     rows = vectors.filter(usable(F.col(vector))).filter(F.col(vec_id).isNotNull())
     rows = rows.select(F.col(vec_id).cast("long").alias("vec_id"), whole.alias("v"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    rows = cut_lineage(rows.withColumn("width", F.size("v")))
+    rows = store(rows.withColumn("width", F.size("v")))
     n, asked, low, high = rows.agg(F.count("*"), F.count_if("is_query"), F.min("vec_id"), F.max("vec_id")).first()
     parts, groups = max(1, -(-n // CELL_ROWS)), max(1, -(-asked // CELL_QUERIES))
     step = max(1, -(-((high or 0) - (low or 0) + 1) // parts))  # ids of a part lie together

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.arrow import find_package
 from tidemark.llm.components import components
 from tidemark.llm.top_k import usable
-from tidemark.session import cut_lineage
+from tidemark.llm.tables import store
 
 GROUP_ROWS = 1024
 SLACK = 1e-5  # far above the rounding of single precision
@@ -88,14 +88,14 @@ def vector_duplicates(vectors: DataFrame, cosine: float = 0.93, vec_id: str = "v
     fit = usable(v) & F.coalesce(F.exists(v, lambda x: x != 0), F.lit(False)) & F.col(label).isNotNull() & F.col(vec_id).isNotNull()
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.when(fit, F.col(label)).alias("label"), F.when(fit, v).alias("v"))
     classes = rows.filter("v is not null").groupBy("label", "v").agg(F.min("vec_id").alias("node"), F.count_distinct("vec_id").alias("weight"))
-    classes = cut_lineage(classes.withColumn("width", F.size("v")))
+    classes = store(classes.withColumn("width", F.size("v")))
     parts = classes.groupBy("label", "width").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
     placed = classes.join(parts, ["label", "width"]).withColumn("part", F.pmod(F.xxhash64("node", "v"), "parts"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     placed = placed.select("label", "width", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "weight", "v")
     find_package(vectors.sparkSession)
     found = placed.groupBy("label", "width", "low", "high").applyInPandas(lambda rows: compare(rows, cosine), "node long, links long, root long")
-    found = cut_lineage(found)
+    found = store(found)
     joined = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = classes.join(links, "node", "left").join(joined, "node", "left")
