@@ -37,7 +37,7 @@ BINS = BANDS * BAND_BINS
 CELL_DOCS = 256
 _random = np.random.default_rng(11)
 #: For each bin, the order in which it looks at the others when it is empty.
-BORROW_ORDER = np.argsort(_random.random((BINS, BINS)), axis=1).argsort(axis=1).astype(np.int16)
+BORROW_ORDER = np.argsort(_random.random((BINS, BINS)), axis=1)
 BIN_WEIGHTS = _random.integers(1, 2**63, (BANDS, BAND_BINS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -59,17 +59,22 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
             yield h[:0]
 
 
-def buckets(shingles: np.ndarray) -> np.ndarray:
-    """The bucket of a sorted set in each band."""
+def buckets(shingles: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
+    """The bucket in each band of ``count`` sets, whose sorted shingles are joined; ``owner`` tells whose each is."""
     bins = ((shingles >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64)
-    first = np.flatnonzero(np.diff(bins, prepend=-1))  # the sets are sorted, so a bin's first value is its smallest
-    filled = bins[first]
-    signature = np.zeros(BINS, np.uint64)
-    signature[filled] = shingles[first]
-    if len(filled) < BINS:
-        empty = np.setdiff1d(np.arange(BINS), filled, assume_unique=True)
-        signature[empty] = shingles[first[BORROW_ORDER[np.ix_(empty, filled)].argmin(1)]]
-    bands = (mix(signature).reshape(BANDS, BAND_BINS) * BIN_WEIGHTS).sum(1)
+    first = np.flatnonzero(np.diff(owner * BINS + bins, prepend=-1))  # the sets are sorted, so a bin's first value is its smallest
+    signature, filled = np.zeros((count, BINS), np.uint64), np.zeros((count, BINS), bool)
+    signature[owner[first], bins[first]] = shingles[first]
+    filled[owner[first], bins[first]] = True
+    row, empty = np.nonzero(~filled)
+    for step in range(BINS):
+        if not len(row):
+            break
+        lender = BORROW_ORDER[empty, step]
+        lends = filled[row, lender]
+        signature[row[lends], empty[lends]] = signature[row[lends], lender[lends]]
+        row, empty = row[~lends], empty[~lends]
+    bands = (mix(signature).reshape(count, BANDS, BAND_BINS) * BIN_WEIGHTS).sum(2)
     return mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
@@ -78,11 +83,18 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = []
-            for s in shingle_sets(batch["text"], words):
-                rows.append((len(s), *(int(x) for x in np.array([s.sum(), mix(s ^ np.uint64(0xA5A5A5A5)).sum()], np.uint64).view(np.int64)), buckets(s) if len(s) else []))
-            n, x, y, b = zip(*rows)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": pa.array(n, pa.int64()), "set_x": pa.array(x, pa.int64()), "set_y": pa.array(y, pa.int64()), "buckets": pa.array(b, pa.list_(pa.int64()))})
+            sets = list(shingle_sets(batch["text"], words))
+            sizes = np.array([len(s) for s in sets], np.int64)
+            some = np.flatnonzero(sizes)
+            values, owner = np.concatenate(sets), np.repeat(np.arange(len(some)), sizes[some])
+            whole = np.zeros((2, len(sets)), np.uint64)
+            if len(some):
+                starts = np.cumsum(sizes[some]) - sizes[some]
+                whole[:, some] = np.add.reduceat(values, starts), np.add.reduceat(mix(values ^ np.uint64(0xA5A5A5A5)), starts)
+            ends = np.cumsum(np.append(0, np.where(sizes > 0, BANDS, 0)))
+            placed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(buckets(values, owner, len(some)).ravel()))
+            x, y = (pa.array(w.view(np.int64)) for w in whole)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": pa.array(sizes), "set_x": x, "set_y": y, "buckets": placed})
 
     return map_batches(docs, sign, "doc_id long, n_shingles long, set_x long, set_y long, buckets array<long>")
 
@@ -117,14 +129,17 @@ def confirm(docs: DataFrame, pairs: DataFrame, clusters: DataFrame, words: int,
     sets = sets_by_cell(docs, pairs.select(*cell, F.explode(F.array("a", "b")).alias("node")).distinct(), words)
 
     def compare(sets: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
-        by_id = {i: np.frombuffer(s, np.uint64) for i, s in zip(sets["doc_id"], sets["shingles"])}
-        linked = []
-        for a, b in zip(pairs["a"], pairs["b"]):
-            x, y = by_id[a], by_id[b]
-            if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                if 100 * both >= percent * (len(x) + len(y) - both):
-                    linked.append((a, b))
+        by_id: dict[int, list[np.ndarray]] = {}  # an id that repeats has several texts
+        for i, s in zip(sets["doc_id"], sets["shingles"]):
+            by_id.setdefault(i, []).append(np.frombuffer(s, np.uint64))
+
+        def alike(x: np.ndarray, y: np.ndarray) -> bool:
+            if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+                return False
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            return 100 * both >= percent * (len(x) + len(y) - both)
+
+        linked = [(a, b) for a, b in zip(pairs["a"], pairs["b"]) if any(alike(x, y) for x in by_id[a] for y in by_id[b])]
         return pd.DataFrame(linked, columns=["a", "b"], dtype="int64")
 
     find_package(docs.sparkSession)
@@ -182,10 +197,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     signed = store(signatures(docs, words))
     same_set = ["n_shingles", "set_x", "set_y"]
-    classes = store(signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("node")))
-
-    single = signed.join(classes.select("node").withColumnRenamed("node", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    spread = single.select(F.col("doc_id").alias("node"), F.explode("buckets").alias("bucket"))
+    # Equal sets have equal buckets.
+    classes = signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
+    classes = store(classes.agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")))
+    spread = classes.select("node", F.explode("buckets").alias("bucket"))
     shared = spread.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node"), "node"))["node"].alias("centre")).filter("n > 1")
     members = store(spread.join(shared, "bucket"))  # only documents that share a bucket
 
@@ -196,17 +211,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     links = store(confirm(docs, stars, clusters, words, percent))
 
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-    open_members = store(unjoined(members, components(links)).join(degree, "node", "left"))
+    joined = components(links)
+    open_members = store(unjoined(members, joined).join(degree, "node", "left"))
     hubs = open_members.groupBy("bucket").agg(F.max(F.struct(F.coalesce("degree", F.lit(0)), "node", "component")).alias("hub"))
     spokes = open_members.join(hubs, "bucket").filter("component != hub.component")
     spokes = spokes.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
-    links = links.union(store(confirm(docs, spokes, clusters, words, percent)))
+    joined = components(store(confirm(docs, spokes, clusters, words, percent)), joined)
 
-    joined = components(links)
     outside = store(unjoined(members, joined).filter("component != largest").select("node").distinct())
-    joined = components(links.union(store(confirm_rest(docs, outside, clusters, joined, words, percent))))
+    joined = components(store(confirm_rest(docs, outside, clusters, joined, words, percent)), joined)
 
-    classes = classes.join(joined, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component_id"))
+    classes = classes.drop("buckets").join(joined, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component_id"))
     found = signed.drop("buckets").join(classes, same_set, "left")
     found = found.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
     return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))

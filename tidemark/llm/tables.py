@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tidemark.session import run_folder
 
@@ -16,3 +17,10 @@ def store(df: DataFrame) -> DataFrame:
     path = run_folder(df.sparkSession, "steps")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_counted(df: DataFrame, which: Column | None = None) -> tuple[DataFrame, int]:
+    """:func:`store`, and how many of the rows meet ``which`` (all, without it), counted while they are written."""
+    seen = Observation()
+    written = store(df.observe(seen, F.count_if(F.lit(True) if which is None else which).alias("n")))
+    return written, seen.get["n"]
