@@ -9,11 +9,12 @@ numbers keep every digit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tidemark.functions import columns as C
 from tidemark.functions.vocabulary import AGGREGATE_TOLERANCE, RULE_TYPES, TIMESTAMP_TEXT_FORMAT
-from tidemark.operators.catalog import Rule
+from tidemark.operators.catalog import Rule, usable_rules
 
 
 def sql_string(value: str) -> str:
@@ -25,13 +26,18 @@ def sql_double(value: float) -> str:
     return f"CAST({sql_string(repr(float(value)))} AS DOUBLE)"
 
 
+# Stands in the text of a rule whose value set is not on the driver, until Spark puts the values there.
+SET_MARK = "\x01"
+
+
 def _is_floating(rule: Rule) -> bool:
     return C.is_floating(rule.data_type)
 
 
 def _value(rule: Rule) -> str:
     c = C.quote_name(rule.column_name)
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if _is_floating(rule) else c
+    kind = rule.data_type.simpleString()
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} + CAST(0 AS {kind}) END" if _is_floating(rule) else c
 
 
 def _text(rule: Rule) -> str:
@@ -77,8 +83,8 @@ def violation_sql(rule: Rule) -> str:
     elif t == "matches_pattern":
         cond = f"{_text(rule)} IS NOT NULL AND {_shape(_text(rule))} <> {sql_string(rule.rho_text)}"
     else:
-        values = ", ".join(sql_string(v) for v in rule.rho_set)
-        cond = f"{_text(rule)} IS NOT NULL AND NOT ({_text(rule)} IN ({values}))"
+        values = SET_MARK if rule.rho_set is None else ", ".join(sql_string(v) for v in rule.rho_set if v is not None)
+        cond = f"{_text(rule)} IS NOT NULL" + (f" AND NOT ({_text(rule)} IN ({values}))" if values else "")
     return f"coalesce({cond}, false)"
 
 
@@ -91,22 +97,22 @@ def _band(actual: str, rho: str) -> str:
 AGGREGATE_SQL = {"avg_in_range": "avg", "sum_in_range": "sum", "median_in_range": "median", "std_dev_in_range": "stddev_samp"}
 
 
-def rule_sql(rule: Rule, table: str, order_by: list[str], limit: int = 10) -> tuple[str, str]:
+def rule_sql(rule: Rule, table: str, order_by: list[str], limit: int = 10, with_id: bool = True) -> tuple[str, str]:
     """(validation_sql, sample_sql) for one usable rule over a view named ``table``."""
     view = C.quote_name(table)
-    rid = f"CAST({rule.rule_id} AS BIGINT) AS rule_id"
+    rid = f"CAST({rule.rule_id} AS BIGINT) AS rule_id, " if with_id else ""
     if rule.kind == "row":
         bad = violation_sql(rule)
         validation = f"SELECT try_divide(CAST(count_if({bad}) AS DOUBLE), CAST(count(1) AS DOUBLE)) AS error_rate FROM {view}"
         keys = ", ".join(C.quote_name(c) for c in order_by)
-        sample = f"SELECT {rid}, {keys}, {_text(rule)} AS value FROM {view} WHERE {bad} ORDER BY {keys} LIMIT {limit}"
+        sample = f"SELECT {rid}{keys}, {_text(rule)} AS value FROM {view} WHERE {bad} ORDER BY {keys} LIMIT {limit}"
         return validation, sample
     if rule.kind == "aggregate":
         agg = f"SELECT CAST({AGGREGATE_SQL[rule.rule_type]}({_measure(rule)}) AS DOUBLE) AS actual FROM {view}"
         rho = sql_double(rule.rho_num)
         validation = f"SELECT {_band('actual', rho)} AS error_rate FROM ({agg}) a"
         sample = (
-            f"SELECT {rid}, {sql_string(rule.rule_type)} AS check_type, {rho} AS expected_value, actual AS actual_value FROM ({agg}) a"
+            f"SELECT {rid}{sql_string(rule.rule_type)} AS check_type, {rho} AS expected_value, actual AS actual_value FROM ({agg}) a"
         )
         return validation, sample
     text = _text(rule)
@@ -115,7 +121,7 @@ def rule_sql(rule: Rule, table: str, order_by: list[str], limit: int = 10) -> tu
     validation = f"SELECT try_divide(CAST(count(v) - count(DISTINCT v) AS DOUBLE), CAST(count(v) AS DOUBLE)) AS error_rate FROM ({values}) t"
     grouped = f"SELECT v, s, count(1) AS c FROM ({values}) t GROUP BY v, s HAVING count(1) > 1"
     ranked = f"SELECT v, c, row_number() OVER (ORDER BY c DESC, s ASC NULLS LAST, v ASC) AS rk FROM ({grouped}) g"
-    sample = f"SELECT {rid}, CAST(rk AS INT) AS rank, v AS value, CAST(c AS BIGINT) AS value_count FROM ({ranked}) r WHERE rk <= {limit}"
+    sample = f"SELECT {rid}CAST(rk AS INT) AS rank, v AS value, CAST(c AS BIGINT) AS value_count FROM ({ranked}) r WHERE rk <= {limit}"
     return validation, sample
 
 
@@ -126,3 +132,24 @@ def export_rule_sql(spark: SparkSession, rules: list[Rule], table: str, order_by
     """
     rows = [(r.rule_id, *rule_sql(r, table, order_by)) for r in rules if r.rule_type in RULE_TYPES]
     return spark.createDataFrame(rows, "rule_id bigint, validation_sql string, sample_sql string")
+
+
+def add_rule_sql(df: DataFrame, learned: DataFrame, table: str, order_by: list[str]) -> DataFrame:
+    """Learned rules with ``violation_condition_sql``, ``validation_sql`` and ``sample_sql``.
+
+    ``df`` is the table they were learned on. For rules about a whole column, the condition is a description.
+    Value sets never reach the driver: Spark writes their values into the text.
+    """
+    number = F.row_number().over(Window.orderBy("column_name", "rule_type")).cast("bigint")  # at most 13 rules a column
+    stand_in = F.when(F.col("rho_set").isNotNull(), F.array(F.lit("")))
+    catalog = learned.withColumns({"rho_set": stand_in, "rule_id": number, "error_tolerance": F.lit(0.0)})
+    texts = []
+    for rule in usable_rules(df, catalog, inline_limit=0):
+        broken = violation_sql(rule) if rule.kind == "row" else f"{rule.rule_type} looks at all values of {rule.column_name}"
+        texts.append((rule.column_name, rule.rule_type, broken, *rule_sql(rule, table, order_by, with_id=False)))
+    names = ["violation_condition_sql", "validation_sql", "sample_sql"]
+    texts = df.sparkSession.createDataFrame(texts, ", ".join(f"{c} string" for c in ["column_name", "rule_type", *names]))
+    escaped = lambda v: F.replace(F.replace(v, F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("\\'"))
+    values = F.array_join(F.transform("rho_set", lambda v: F.concat(F.lit("'"), escaped(v), F.lit("'"))), ", ")
+    filled = {c: F.when(F.col("rho_set").isNull(), F.col(c)).otherwise(F.replace(F.col(c), F.lit(SET_MARK), values)) for c in names}
+    return learned.join(texts, ["column_name", "rule_type"]).select(*learned.columns, *[e.alias(c) for c, e in filled.items()])
