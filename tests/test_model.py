@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.vocabulary import METRIC_NAMES
 from tidemark.operators import training as TR
+from tidemark.plans import training
 
 
 def _synthetic(spark, n=240, seed=3):
@@ -41,3 +42,34 @@ def test_model_beats_all_negative_and_round_trips(spark):
     a = {(r.column_name, r.rule_type): r.confidence for r in TR.score(models, feats).collect()}
     b = {(r.column_name, r.rule_type): r.confidence for r in TR.score(loaded, feats).collect()}
     assert a == b
+
+
+def test_search_is_stored_and_its_best_trial_is_refitted(spark, tmp_path, monkeypatch):
+    profiles, targets = _synthetic(spark)
+    frame = TR.training_frame(TR.features(profiles), targets).cache()
+    corpus = {"frame": frame, "targets": targets, "split": TR.split_by_table(profiles).cache()}
+    tried, fitted, fit_rules = [], [], TR.fit_rules
+
+    def loss(frame, folds, params, *rest):
+        tried.append(params)
+        return abs(params.learning_rate - 0.1)
+
+    def fit(frame, params, *rest, **options):
+        fitted.append(params)
+        return fit_rules(frame, TR.TreeParams(n_estimators=1), *rest, **options)
+
+    monkeypatch.setattr(training, "corpus", lambda *_: corpus)
+    monkeypatch.setattr(TR, "cross_validate", loss)
+    monkeypatch.setattr(TR, "fit_rules", fit)
+    spark.conf.set("tidemark.output.dir", str(tmp_path))
+    try:
+        assert training.tune_recommender(spark, "", 2).count() == 2
+        assert training.train_final(spark, "", 5).count() == 13
+        trials = training.tune_recommender(spark, "", 5).collect()
+    finally:
+        spark.conf.unset("tidemark.output.dir")
+    rng = random.Random(42)
+    assert tried == [TR.sample_params(rng) for _ in range(5)]  # full ranges, and no trial is run twice
+    assert sorted(t.trial for t in trials) == [0, 1, 2, 3, 4] and all(50 <= t.n_estimators <= 500 for t in trials)
+    assert fitted == [min(tried, key=lambda p: abs(p.learning_rate - 0.1))]
+    assert training.N_TRIALS == 1000

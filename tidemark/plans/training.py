@@ -2,10 +2,19 @@
 profiles and suggest rules for a table.
 
 The corpus labels come from the label model (weak labels); abstentions count as negatives.
+
+The classifiers' parameters are the best of a search of ``N_TRIALS`` trials. Each trial is stored as it ends, in
+a folder that belongs to the corpus, so jobs with the same output folder share one search and an
+interrupted search goes on where it stopped.
 """
 
 from __future__ import annotations
 
+import random
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +24,11 @@ from tidemark.operators import learn as L
 from tidemark.operators import profile as P
 from tidemark.operators import training as TR
 from tidemark.plans.learning import learn_and_write_rules
-from tidemark.session import cut_lineage, run_folder
+from tidemark.session import cut_lineage, output_root, run_folder
 from tidemark.sources import read_table, write_table
 
-# A quicker search space for routine retraining: the full ranges, with fewer trees.
-QUICK_SPACE = dict(TR.SEARCH_SPACE, n_estimators=(5, 25, int))
-QUICK = TR.TreeParams(n_estimators=10)
+N_TRIALS = 1000
+TRIAL = "trial int, loss double, " + ", ".join(f"{name} {'int' if kind is int else 'double'}" for name, (_, _, kind) in TR.SEARCH_SPACE.items())
 
 
 def corpus(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -61,25 +69,51 @@ def _folds(c: dict[str, DataFrame]) -> DataFrame:
     return cut_lineage(TR.stratified_folds(train_tables, TR.table_labels(c["targets"])))
 
 
-def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean Hamming loss over five folds of weighted per-rule classifiers, one setting."""
+def cross_validate(spark: SparkSession, folder: str, params: TR.TreeParams | None = None) -> DataFrame:
+    """Mean Hamming loss over five folds of weighted per-rule classifiers, one setting: by default the search's first."""
     c = corpus(spark, folder)
     train = _side(c["frame"], c["split"], "train")
-    loss = TR.cross_validate(train, _folds(c), QUICK)
+    loss = TR.cross_validate(train, _folds(c), params or TR.sample_params(random.Random(42)))
     return spark.createDataFrame([(5, loss)], "folds int, mean_hamming_loss double")
 
 
-def tune_recommender(spark: SparkSession, folder: str, n_trials: int = 2) -> DataFrame:
+def _stored_trials(spark: SparkSession, path: str, n_trials: int) -> DataFrame:
+    """The first ``n_trials`` trials of a search, as far as they are stored."""
+    try:
+        trials = spark.read.schema(TRIAL).option("recursiveFileLookup", "true").parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        trials = spark.createDataFrame([], TRIAL)
+    return trials.filter(F.col("trial") < n_trials).dropDuplicates(["trial"])  # two runs may have searched at once
+
+
+def _search(spark: SparkSession, c: dict[str, DataFrame], n_trials: int) -> DataFrame:
+    """The first ``n_trials`` trials over this corpus; those not stored yet are run and stored."""
+    row = F.xxhash64(*TR.KEYS, "rule_type", "target", vector_to_array("features")).cast("decimal(38, 0)")
+    path = f"{output_root(spark)}/trials-{c['frame'].agg(F.coalesce(F.sum(row), F.lit(0))).first()[0]}"
+    done = {r.trial for r in _stored_trials(spark, path, n_trials).select("trial").collect()}  # a number per trial
+    if len(done) < n_trials:
+        train, own = _side(c["frame"], c["split"], "train"), f"{path}/{uuid.uuid4().hex[:12]}"
+        for trial in TR.tune(train, _folds(c), n_trials, done=done):
+            write_table(spark.createDataFrame([trial], TRIAL).coalesce(1), own, "append")
+    return _stored_trials(spark, path, n_trials)
+
+
+def _best(trials: DataFrame) -> tuple[float, TR.TreeParams]:
+    """The lowest loss and its parameters; ties go to the earlier trial."""
+    best = trials.orderBy(F.col("loss"), "trial").first()
+    return best["loss"], TR.TreeParams(**{k: best[k] for k in TR.SEARCH_SPACE})
+
+
+def tune_recommender(spark: SparkSession, folder: str, n_trials: int = N_TRIALS) -> DataFrame:
     """Seeded random search over the seven tree parameters; every trial is recorded."""
-    c = corpus(spark, folder)
-    train = _side(c["frame"], c["split"], "train")
-    trials = TR.tune(train, _folds(c), n_trials, space=QUICK_SPACE)
-    out = run_folder(spark, "trials")
-    write_table(spark.createDataFrame(trials), out)
-    return spark.read.parquet(out)
+    return _search(spark, corpus(spark, folder), n_trials)
 
 
-def _final(spark: SparkSession, c: dict[str, DataFrame], params: TR.TreeParams) -> tuple[list, str]:
+def _final(spark: SparkSession, c: dict[str, DataFrame], n_trials: int) -> tuple[list, str]:
+    """The classifiers with the best parameters of the search, and where they are saved."""
+    params = _best(_search(spark, c, n_trials))[1]
     train = _side(c["frame"], c["split"], "train").cache()
     models = TR.fit_rules(train, params, RULE_TYPES, weighted=False)
     out = run_folder(spark, "recommender")
@@ -87,10 +121,10 @@ def _final(spark: SparkSession, c: dict[str, DataFrame], params: TR.TreeParams)
     return models, out
 
 
-def train_final(spark: SparkSession, folder: str) -> DataFrame:
-    """Refit on all training tables, unweighted, and save the 13 classifiers for scoring."""
+def train_final(spark: SparkSession, folder: str, n_trials: int = N_TRIALS) -> DataFrame:
+    """Refit the best parameters on all training tables, unweighted, and save the 13 classifiers for scoring."""
     c = corpus(spark, folder)
-    models, out = _final(spark, c, QUICK)
+    models, out = _final(spark, c, n_trials)
     rows = [(m.rule_type, m.model is not None, m.constant, out) for m in models]
     return spark.createDataFrame(rows, "rule_type string, trained boolean, constant double, model_path string")
 
@@ -101,40 +135,36 @@ def _test_loss(c: dict[str, DataFrame], models: list) -> DataFrame:
     return TR.hamming_loss(test.select(*TR.KEYS, "rule_type", "target").join(pred, TR.KEYS + ["rule_type"]))
 
 
-def test_split_loss(spark: SparkSession, folder: str) -> DataFrame:
+def test_split_loss(spark: SparkSession, folder: str, n_trials: int = N_TRIALS) -> DataFrame:
     """Hamming loss of the refitted recommender on the held-out tables."""
     c = corpus(spark, folder)
-    models, _ = _final(spark, c, QUICK)
+    models, _ = _final(spark, c, n_trials)
     return _test_loss(c, models)
 
 
-def train_recommender(spark: SparkSession, folder: str, n_trials: int = 2) -> DataFrame:
+def train_recommender(spark: SparkSession, folder: str, n_trials: int = N_TRIALS) -> DataFrame:
     """Split, weight, search by 5-fold cross-validation, refit, save, and score the held-out split."""
     c = corpus(spark, folder)
-    train = _side(c["frame"], c["split"], "train")
-    trials = TR.tune(train, _folds(c), n_trials, space=QUICK_SPACE)
-    best = min(trials, key=lambda t: (t["loss"], t["trial"]))
-    params = TR.TreeParams(**{k: best[k] for k in TR.SEARCH_SPACE})
-    models, path = _final(spark, c, params)
-    test = _test_loss(c, models).first()
+    models, path = _final(spark, c, n_trials)
+    trials, test = _search(spark, c, n_trials), _test_loss(c, models).first()
     return spark.createDataFrame(
-        [(len(trials), float(best["loss"]), int(test["cells"]), test["hamming_loss"], path)],
+        [(trials.count(), _best(trials)[0], int(test["cells"]), test["hamming_loss"], path)],
         "trials int, best_cv_loss double, test_cells bigint, test_hamming_loss double, model_path string",
     )
 
 
-def score_rules(spark: SparkSession, folder: str) -> DataFrame:
+def score_rules(spark: SparkSession, folder: str, n_trials: int = N_TRIALS) -> DataFrame:
     """Profile the landed table and score all 13 rules for each of its columns."""
     c = corpus(spark, folder)
-    models, _ = _final(spark, c, QUICK)
+    models, _ = _final(spark, c, n_trials)
     profiles = P.profile(read_table(spark, folder, "intake_records"), "intake_records")
     return TR.score(models, TR.features(profiles))
 
 
-def suggest_rules(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
+def suggest_rules(spark: SparkSession, folder: str, threshold: float = 0.5, n_trials: int = N_TRIALS) -> DataFrame:
     """From the landed table to its suggested rules: profile, score, keep > threshold, learn, write."""
     c = corpus(spark, folder)
-    models, _ = _final(spark, c, QUICK)
+    models, _ = _final(spark, c, n_trials)
     df = read_table(spark, folder, "intake_records")
     scores = TR.score(models, TR.features(P.profile(df, "intake_records")))
     return learn_and_write_rules(spark, df, L.select_rules(scores, threshold), "intake_records")

@@ -54,16 +54,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write their tables: ``tidemark.output.dir`` when that is set, else under the checkpoint folder."""
+    root = spark.conf.get("tidemark.output.dir", None) or (checkpoint_dir(spark).rstrip("/") + "/tables")
+    return root.rstrip("/")
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, empty folder for the tables one run of a job writes.
 
-    It lies under ``tidemark.output.dir`` when that is set, else under the checkpoint folder;
-    each call gets its own folder, so no run ever overwrites another run's output.
+    It lies under :func:`output_root`; each call gets its own folder, so no run ever overwrites
+    another run's output.
     """
     import uuid
 
-    root = spark.conf.get("tidemark.output.dir", None) or (checkpoint_dir(spark).rstrip("/") + "/tables")
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def spread(df: DataFrame) -> DataFrame:
