@@ -19,11 +19,12 @@ MIX_SHARE = 1.5
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or letters, whose language cannot be told."""
+    """Drop documents without text or letters, whose language cannot be told, and fill in missing languages."""
     model = language.fit(docs, F.col("lang"))
     if not model[0]:
-        return docs  # nothing is labelled, so nothing can be told
-    return language.predict(docs, model, keep=tuple(docs.columns)).filter(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+        return docs.filter(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))  # nothing is labelled, so no language can be filled in
+    told = language.predict(docs, model, keep=tuple(docs.columns)).filter(F.col("lang_pred") != language.UNDETERMINED)
+    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
