@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +65,15 @@ def best_rows(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFr
     return pd.DataFrame(dict(zip(columns, out)))
 
 
+def split_by_id(rows: DataFrame, parts: int) -> DataFrame:
+    """``rows`` with ``part``, from 0: at most ``parts`` ranges of ``vec_id`` with about equally many rows."""
+    cuts = rows.approxQuantile("vec_id", [i / parts for i in range(1, parts)], 0.25 / parts) if parts > 1 else []
+    if not cuts:
+        return rows.withColumn("part", F.lit(0).cast("long"))
+    splits = [-float("inf"), *sorted(set(cuts)), float("inf")]
+    return Bucketizer(splits=splits, inputCol="vec_id", outputCol="part").transform(rows).withColumn("part", F.col("part").cast("long"))
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Per query and rank from 1: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -73,10 +83,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
     rows = vectors.filter(usable(F.col(vector))).filter(F.col(vec_id).isNotNull())
     rows = rows.select(F.col(vec_id).cast("long").alias("vec_id"), whole.alias("v"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     rows = store(rows.withColumn("width", F.size("v")))
-    n, asked, low, high = rows.agg(F.count("*"), F.count_if("is_query"), F.min("vec_id"), F.max("vec_id")).first()
+    n, asked = rows.agg(F.count("*"), F.count_if("is_query")).first()
     parts, groups = max(1, -(-n // CELL_ROWS)), max(1, -(-asked // CELL_QUERIES))
-    step = max(1, -(-((high or 0) - (low or 0) + 1) // parts))  # ids of a part lie together
-    data = rows.select("width", F.floor((F.col("vec_id") - F.lit(low or 0)) / step).alias("part"), F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("chunk"), "vec_id", "v")
+    data = split_by_id(rows, parts).select("width", "part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("chunk"), "vec_id", "v")
     asking = rows.filter("is_query").dropDuplicates(["vec_id"])
     asking = asking.select("width", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"), F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("chunk"), F.col("vec_id").alias("query_id"), "v")
     find_package(vectors.sparkSession)
