@@ -82,9 +82,10 @@ def mix(docs: DataFrame, weights: list[float], share: float, most: float = 2.0,
     placed = rows.join(plan.withColumnRenamed("source", "_source"), rows["source"].eqNullSafe(F.col("_source"))).drop("_source")
     placed = placed.withColumn("block", F.pmod("hash", "blocks"))
 
-    blocks = placed.groupBy("source_no", "block", "rest", "passes", "blocks").agg(F.sum("size").alias("words"))
+    blocks = placed.groupBy("source_no", "block", "rest", "passes").agg(F.sum("size").alias("words"))
     order = Window.partitionBy("source_no").orderBy(F.xxhash64(F.lit(seed), "source_no", "block"), "block")  # a row per block
     before = F.coalesce(F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    blocks = blocks.withColumn("blocks", F.count("*").over(Window.partitionBy("source_no")))  # those that hold rows
     blocks = blocks.withColumn("position", F.row_number().over(order) - 1).withColumn("open", F.greatest(F.col("rest") - before, F.lit(0)))
     blocks = store(blocks.withColumn("times", F.col("passes") + (F.col("open") > 0).cast("long")))
 
