@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language, mixing, near_duplicates, packing, personal_data, repeats, token_counts, token_files, top_k, vector_duplicates
+from tidemark.llm import filter_audit, language, mixing, near_duplicates, packing, personal_data, repeats, token_counts, token_files, top_k, vector_duplicates, web_archive
 from tidemark.llm.tokens import tokenizer_file
 from tidemark.session import run_folder
 from tidemark.sources import read_table
@@ -72,3 +72,19 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Cut every byte that lies in a 200-byte string which starts anywhere else in the documents."""
     return repeats.remove_repeats(read_table(spark, folder, "documents", False)).drop("kept")
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove per source, in each of their 120 orders, and which good and toxic documents go."""
+    labels = read_table(spark, folder, "labels", False)
+    marks = labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    counts = filter_audit.count_failures(read_table(spark, folder, "documents", False), marks)
+    return filter_audit.audit(counts, "ABCDE", ["good", "toxic"])
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC files with an index of their URLs, then read every record back through it."""
+    path = run_folder(spark, "web_archive")
+    web_archive.write_archive(read_table(spark, folder, "pages", False), path)
+    found = web_archive.read_archive(spark, path, with_payload=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
