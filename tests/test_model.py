@@ -1,75 +1,166 @@
-"""The per-rule classifiers learn a separable signal and survive a save and load."""
+"""Boosted trees against signals they must learn, their leaves against their own scores, and the search."""
 
 import random
-import tempfile
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tidemark.functions.vocabulary import METRIC_NAMES
+from tidemark.functions.vocabulary import METRIC_NAMES, RULE_TYPES
+from tidemark.operators import recommender as R
 from tidemark.operators import training as TR
+from tidemark.operators.boosting import TreeParams, boost, cut_into_bins
+from tidemark.operators.stored_trees import score_with_leaves
 from tidemark.plans import training
 
+METRICS = ", ".join(f"{m} double" for m in METRIC_NAMES)
+
 
 def _synthetic(spark, n=240, seed=3):
-    # Made-up profiles for the test: rule A suits columns with many distinct values.
+    # Made-up profiles for the test: one rule suits columns with many distinct values, one columns without a mean.
     rng = random.Random(seed)
     rows, targets = [], []
     for i in range(n):
         metrics = {m: rng.uniform(0, 1) for m in METRIC_NAMES}
         metrics["unique_values"] = rng.uniform(0.6, 1.0) if i % 2 else rng.uniform(0.0, 0.4)
+        metrics["mean"] = None if i % 3 == 0 else float("nan") if i % 3 == 1 and i % 5 == 0 else metrics["mean"]
         rows.append((f"t{i // 4}", f"c{i}", *[metrics[m] for m in METRIC_NAMES]))
         targets.append((f"t{i // 4}", f"c{i}", "values_are_unique", i % 2))
+        targets.append((f"t{i // 4}", f"c{i}", "matches_pattern", int(metrics["mean"] is None or metrics["mean"] != metrics["mean"])))
         targets.append((f"t{i // 4}", f"c{i}", "values_are_empty", 0))
-    profiles = spark.createDataFrame(rows, "table_name string, column_name string, " + ", ".join(f"{m} double" for m in METRIC_NAMES))
+    profiles = spark.createDataFrame(rows, f"table_name string, column_name string, {METRICS}")
     return profiles, spark.createDataFrame(targets, "table_name string, column_name string, rule_type string, target int")
 
 
-def test_model_beats_all_negative_and_round_trips(spark):
+def test_classifiers_learn_and_their_leaves_score_all_profiles(spark, tmp_path):
     profiles, targets = _synthetic(spark)
-    feats = TR.features(profiles)
-    frame = TR.training_frame(feats, targets).cache()
-    rules = ["values_are_unique", "values_are_empty"]
-    models = TR.fit_rules(frame, TR.TreeParams(n_estimators=5, min_child_samples=5), rules)
-    assert [m.model is None for m in models] == [False, True]
-    pred = TR.predictions(models, feats)
-    truth = frame.select("table_name", "column_name", "rule_type", "target")
-    loss = TR.hamming_loss(truth.join(pred, ["table_name", "column_name", "rule_type"])).first().hamming_loss
-    baseline = truth.agg(F.avg("target")).first()[0]
-    assert loss < baseline
-    path = tempfile.mkdtemp(prefix="tidemark-model-")
-    TR.save_models(models, path)
-    loaded = TR.load_models(spark, path)
-    a = {(r.column_name, r.rule_type): r.confidence for r in TR.score(models, feats).collect()}
-    b = {(r.column_name, r.rule_type): r.confidence for r in TR.score(loaded, feats).collect()}
-    assert a == b
+    shared = R.examples(R.labelled_profiles(profiles, targets))
+    R.fit_classifiers(shared, TreeParams(n_estimators=20, min_child_samples=5)).write.parquet(str(tmp_path / "leaves"))
+    leaves = spark.read.parquet(str(tmp_path / "leaves"))
+    assert leaves.select("leaf_id").distinct().count() == leaves.count()
+    scores = score_with_leaves(profiles, leaves)
+    assert scores.count() == 240 * len(RULE_TYPES)
+    pairs = scores.join(targets, ["table_name", "column_name", "rule_type"]).withColumn("prediction", (F.col("confidence") > 0.5).cast("int"))
+    loss = TR.hamming_loss(pairs).first()
+    assert loss.cells == 3 * 240 and loss.hamming_loss < 0.01  # a bin may hold both sides of a gap
+
+
+def test_leaves_score_as_the_trees_do(spark):
+    r = np.random.default_rng(4)
+    x = r.standard_normal((400, len(METRIC_NAMES)))
+    x[r.random(x.shape) < 0.2] = np.nan
+    x[:, 5] = np.where(r.random(400) < 0.5, np.nan, 1.0)  # only missing or not
+    label = (np.nan_to_num(x[:, 0]) + np.isnan(x[:, 5]) > 0.5).astype(int)
+    rows = [(f"t{k}", "c", *[None if np.isnan(v) else float(v) for v in row]) for k, row in enumerate(x)]
+    profiles = spark.createDataFrame(rows, f"table_name string, column_name string, {METRICS}")
+    targets = spark.createDataFrame([(f"t{k}", "c", "min_in_range", int(v)) for k, v in enumerate(label)], "table_name string, column_name string, rule_type string, target int")
+    params = TreeParams(num_leaves=9, min_child_samples=10, lambda_l2=1.0, n_estimators=12, colsample_bytree=0.6)
+    shared = R.examples(R.labelled_profiles(profiles, targets))
+    scores = score_with_leaves(profiles, R.fit_classifiers(shared, params)).filter("rule_type = 'min_in_range'").collect()
+    e = shared.value
+    odds = boost(e.metrics, e.labels[:1], np.ones(400), np.ones(400, bool), params)[0][0]
+    assert sorted(s.confidence for s in scores) == pytest.approx(sorted(1 / (1 + np.exp(-odds))), abs=1e-9)
+    assert len({s.table_name for s in scores if s.confidence > 0.5} ^ {f"t{k}" for k in np.flatnonzero(label)}) < 5
+
+
+def test_a_first_tree_against_trying_every_split():
+    r = np.random.default_rng(0)
+    x, y = r.integers(0, 9, (60, 3)).astype(float), r.integers(0, 2, 60).astype(float)
+    x[::7, 1] = np.nan
+    weights, l2 = r.random(60) + 0.5, 0.7
+    share = (weights * y).sum() / weights.sum()
+    g, h = weights * (share - y), weights * share * (1 - share)
+    gain = lambda side: g[side].sum() ** 2 / (h[side].sum() + l2)
+    best = 0
+    for column in x.T:
+        for cut in np.unique(column[~np.isnan(column)]):
+            for missing in (False, True):
+                left = np.where(np.isnan(column), missing, column <= cut)
+                if 8 <= left.sum() <= 52:
+                    best = max(best, gain(left) + gain(~left))
+    params = TreeParams(num_leaves=2, min_child_samples=8, lambda_l2=l2, learning_rate=1.0, n_estimators=1)
+    odds, start, _ = boost(cut_into_bins(x), y[None], weights, np.ones(60, bool), params)
+    added = odds[0] - start[0]
+    sides = [added == value for value in np.unique(added)]
+    assert len(sides) == 2 and sum(gain(side) for side in sides) == pytest.approx(best, rel=1e-4)
+    assert all(added[side][0] == pytest.approx(-g[side].sum() / (h[side].sum() + l2), rel=1e-4) for side in sides)
+
+
+def test_rows_that_do_not_teach_are_only_scored():
+    r = np.random.default_rng(1)
+    x, y = r.standard_normal((300, 4)), r.integers(0, 2, (2, 300)).astype(float)
+    teaches = np.arange(300) % 3 > 0
+    rows, params = cut_into_bins(x), TreeParams(num_leaves=6, n_estimators=5, min_child_samples=5)
+    changed = np.where(teaches, y, 1 - y)
+    assert (boost(rows, y, np.ones(300), teaches, params)[0] == boost(rows, changed, np.ones(300), teaches, params)[0]).all()
+
+
+def test_folds_spread_every_rule(spark):
+    r = random.Random(6)
+    shares = {rule: 0.5 / (k + 1) for k, rule in enumerate(RULE_TYPES)}
+    tables = [f"t{k}" for k in range(403)]
+    labels = [(t, rule, int(r.random() < share)) for t in tables for rule, share in shares.items()]
+    train = spark.createDataFrame([(t,) for t in [*tables, "no labels"]], "table_name string")
+    labelled = spark.createDataFrame(labels, "table_name string, rule_type string, label int")
+    folds = dict(TR.stratified_folds(train, labelled).collect())
+    assert folds == dict(TR.stratified_folds(train.repartition(7), labelled.repartition(3)).collect())
+    assert len(folds) == 404 and set(folds.values()) == set(range(5))
+    sizes = np.bincount(list(folds.values()))
+    assert sizes.max() - sizes.min() <= 1
+    for rule in shares:
+        positives = np.bincount([folds[t] for t, name, label in labels if name == rule and label], minlength=5)
+        assert positives.max() - positives.min() <= 4, rule
 
 
 def test_search_is_stored_and_its_best_trial_is_refitted(spark, tmp_path, monkeypatch):
     profiles, targets = _synthetic(spark)
-    frame = TR.training_frame(TR.features(profiles), targets).cache()
-    corpus = {"frame": frame, "targets": targets, "split": TR.split_by_table(profiles).cache()}
-    tried, fitted, fit_rules = [], [], TR.fit_rules
+    corpus = {"profiles": profiles, "rows": R.labelled_profiles(profiles, targets), "targets": targets, "split": TR.split_by_table(profiles).cache()}
+    tried, fitted, fit_classifiers = [], [], R.fit_classifiers
 
-    def loss(frame, folds, params, *rest):
-        tried.append(params)
-        return abs(params.learning_rate - 0.1)
+    def losses(shared, settings, seed):
+        tried.extend(settings)
+        return [abs(params.learning_rate - 0.1) for params in settings]
 
-    def fit(frame, params, *rest, **options):
+    def fit(shared, params, **options):
         fitted.append(params)
-        return fit_rules(frame, TR.TreeParams(n_estimators=1), *rest, **options)
+        return fit_classifiers(shared, TreeParams(n_estimators=1), **options)
 
     monkeypatch.setattr(training, "corpus", lambda *_: corpus)
-    monkeypatch.setattr(TR, "cross_validate", loss)
-    monkeypatch.setattr(TR, "fit_rules", fit)
+    monkeypatch.setattr(R, "cross_validate", losses)
+    monkeypatch.setattr(R, "fit_classifiers", fit)
     spark.conf.set("tidemark.output.dir", str(tmp_path))
     try:
         assert training.tune_recommender(spark, "", 2).count() == 2
         assert training.train_final(spark, "", 5).count() == 13
         trials = training.tune_recommender(spark, "", 5).collect()
+        before = len(tried)
+        training.tune_recommender(spark, "", 1000, seconds=0)
+        assert before == 5 and 5 < len(tried) < 20  # out of time after one group of trials
     finally:
         spark.conf.unset("tidemark.output.dir")
     rng = random.Random(42)
-    assert tried == [TR.sample_params(rng) for _ in range(5)]  # full ranges, and no trial is run twice
+    assert tried == [R.sample_params(rng) for _ in range(len(tried))]  # full ranges, and no trial is run twice
     assert sorted(t.trial for t in trials) == [0, 1, 2, 3, 4] and all(50 <= t.n_estimators <= 500 for t in trials)
-    assert fitted == [min(tried, key=lambda p: abs(p.learning_rate - 0.1))]
+    assert fitted == [min(tried[:5], key=lambda p: abs(p.learning_rate - 0.1))]
     assert training.N_TRIALS == 1000
+
+
+def test_cross_validation_tells_signal_from_noise(spark):
+    profiles, targets = _synthetic(spark)
+    folds = profiles.select("table_name").distinct().withColumn("fold", F.pmod(F.xxhash64("table_name"), F.lit(3)).cast("int"))
+    shared = R.examples(R.labelled_profiles(profiles, targets), folds)
+    good, none = R.cross_validate(shared, [TreeParams(n_estimators=10, min_child_samples=5), TreeParams(n_estimators=10, num_leaves=1)])
+    assert good < 0.01 and none > 0.05
+
+
+def test_scoring_and_testing_fit_nothing(spark, tiny_dir, monkeypatch):
+    def refuse(*_, **__):
+        raise AssertionError("a classifier was fitted")
+
+    monkeypatch.setattr(R, "run_fits", refuse)
+    scores = training.score_rules(spark, tiny_dir).collect()
+    assert {s.rule_type for s in scores} == set(RULE_TYPES) and len(scores) % 13 == 0
+    loss = training.test_split_loss(spark, tiny_dir).first()
+    assert loss.cells > 0 and 0 <= loss.hamming_loss <= 1
+    suggested = training.suggest_rules(spark, tiny_dir).collect()
+    assert {(s.column_name, s.rule_type) for s in suggested} <= {(s.column_name, s.rule_type) for s in scores if s.confidence > 0.5}

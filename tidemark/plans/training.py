@@ -1,11 +1,12 @@
-"""Recommender jobs: train the per-rule classifiers on the labeled profile corpus, score new
-profiles and suggest rules for a table.
+"""Recommender jobs: train the per-rule classifiers on the labeled profile corpus, test them, score
+the columns of a table and suggest rules for it.
 
-The corpus labels come from the label model (weak labels); abstentions count as negatives.
+The corpus labels come from the label model (weak labels); abstentions count as negatives. Scoring, suggesting
+and testing use the stored classifiers in ``rule_classifiers`` and train nothing.
 
-The classifiers' parameters are the best of a search of ``N_TRIALS`` trials. Each trial is stored as it ends, in
-a folder that belongs to the corpus, so jobs with the same output folder share one search and an
-interrupted search goes on where it stopped.
+The trained classifiers' parameters are the best of a search of ``N_TRIALS`` trials. A call searches for about
+``SEARCH_SECONDS`` and stores its trials in a folder that belongs to the corpus, so jobs with the same output folder
+share one search, and the next call goes on where the last one stopped.
 """
 
 from __future__ import annotations
@@ -14,38 +15,36 @@ import random
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.vocabulary import RULE_TYPES
 from tidemark.operators import labeling as LB
-from tidemark.operators import learn as L
 from tidemark.operators import profile as P
+from tidemark.operators import recommender as R
 from tidemark.operators import training as TR
-from tidemark.plans.learning import learn_and_write_rules
+from tidemark.operators.boosting import TreeParams
+from tidemark.operators.stored_trees import score_with_leaves
+from tidemark.plans.suggestions import suggested_rules
 from tidemark.session import cut_lineage, output_root, run_folder
 from tidemark.sources import read_table, write_table
 
-N_TRIALS = 1000
-TRIAL = "trial int, loss double, " + ", ".join(f"{name} {'int' if kind is int else 'double'}" for name, (_, _, kind) in TR.SEARCH_SPACE.items())
+N_TRIALS, SEARCH_SECONDS = 1000, 60
+TRIAL = "trial int, loss double, " + ", ".join(f"{name} {'int' if kind is int else 'double'}" for name, (_, _, kind) in R.SEARCH_SPACE.items())
 
 
 def corpus(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Features, binary targets, label probabilities and the table split of the profile corpus."""
+    """Profiles, binary targets, the table split, and labelled rows to learn from."""
     profiles = read_table(spark, folder, "column_profiles")
     km, db, cmap = (read_table(spark, folder, n) for n in ("kmeans_members", "dbscan_members", "cluster_rule_map"))
     votes = cut_lineage(LB.vote_matrix(LB.attach_clusters(profiles, km, db), LB.cluster_rule_lookup(km, db, cmap)))
     labels = cut_lineage(LB.weak_labels(votes, LB.fit_label_model(LB.vote_overlaps(votes))))
     targets = TR.binarize_labels(labels)
-    feats = TR.features(profiles)
-    split = cut_lineage(TR.split_by_table(profiles))
-    frame = cut_lineage(TR.training_frame(feats, targets, TR.sample_weights(labels)))
-    return {"profiles": profiles, "labels": labels, "targets": targets, "features": feats, "split": split, "frame": frame}
+    rows = cut_lineage(R.labelled_profiles(profiles, targets, TR.sample_weights(labels)))
+    return {"profiles": profiles, "targets": targets, "split": cut_lineage(TR.split_by_table(profiles)), "rows": rows}
 
 
-def _side(frame: DataFrame, split: DataFrame, side: str) -> DataFrame:
-    return frame.join(split.filter(F.col("split") == side), "table_name", "left_semi")
+def _side(rows: DataFrame, split: DataFrame, side: str) -> DataFrame:
+    return rows.join(split.filter(F.col("split") == side), "table_name", "left_semi")
 
 
 def split_by_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,27 +52,33 @@ def split_by_table(spark: SparkSession, folder: str) -> DataFrame:
     return TR.split_by_table(read_table(spark, folder, "column_profiles"))
 
 
+def _fit(spark: SparkSession, c: dict[str, DataFrame], params: TreeParams, name: str) -> str:
+    """Fit the 13 classifiers to the training tables, unweighted, and save their leaves in a new folder."""
+    path = run_folder(spark, name)
+    write_table(R.fit_classifiers(R.examples(_side(c["rows"], c["split"], "train")), params), path)
+    return path
+
+
+def _saved(spark: SparkSession, path: str) -> DataFrame:
+    """Per rule, how many trees and leaves were saved; a rule with a single label has no tree."""
+    leaves = spark.read.schema(R.LEAVES).parquet(path)
+    return leaves.groupBy("rule_type").agg(F.max("tree_no").alias("trees"), F.count("*").alias("leaves"), F.lit(path).alias("model_path"))
+
+
 def train_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Default-setting classifiers per rule on the training tables; reports each rule's fit."""
-    c = corpus(spark, folder)
-    train = _side(c["frame"], c["split"], "train").cache()
-    models = TR.fit_rules(train, TR.TreeParams(), RULE_TYPES)
-    out = run_folder(spark, "baseline_model")
-    TR.save_models(models, out)
-    rows = [(m.rule_type, m.model is not None, m.constant, out) for m in models]
-    return spark.createDataFrame(rows, "rule_type string, trained boolean, constant double, model_path string")
+    """Default-setting classifiers per rule on the training tables; reports what was saved for each rule."""
+    return _saved(spark, _fit(spark, corpus(spark, folder), TreeParams(), "baseline_model"))
 
 
-def _folds(c: dict[str, DataFrame]) -> DataFrame:
+def _examples(c: dict[str, DataFrame]):
+    """The training rows, in five folds of whole tables."""
     train_tables = c["split"].filter(F.col("split") == "train")
-    return cut_lineage(TR.stratified_folds(train_tables, TR.table_labels(c["targets"])))
+    return R.examples(_side(c["rows"], c["split"], "train"), TR.stratified_folds(train_tables, TR.table_labels(c["targets"])))
 
 
-def cross_validate(spark: SparkSession, folder: str, params: TR.TreeParams | None = None) -> DataFrame:
+def cross_validate(spark: SparkSession, folder: str, params: TreeParams | None = None) -> DataFrame:
     """Mean Hamming loss over five folds of weighted per-rule classifiers, one setting: by default the search's first."""
-    c = corpus(spark, folder)
-    train = _side(c["frame"], c["split"], "train")
-    loss = TR.cross_validate(train, _folds(c), params or TR.sample_params(random.Random(42)))
+    (loss,) = R.cross_validate(_examples(corpus(spark, folder)), [params or R.sample_params(random.Random(42))])
     return spark.createDataFrame([(5, loss)], "folds int, mean_hamming_loss double")
 
 
@@ -88,83 +93,66 @@ def _stored_trials(spark: SparkSession, path: str, n_trials: int) -> DataFrame:
     return trials.filter(F.col("trial") < n_trials).dropDuplicates(["trial"])  # two runs may have searched at once
 
 
-def _search(spark: SparkSession, c: dict[str, DataFrame], n_trials: int) -> DataFrame:
-    """The first ``n_trials`` trials over this corpus; those not stored yet are run and stored."""
-    row = F.xxhash64(*TR.KEYS, "rule_type", "target", vector_to_array("features")).cast("decimal(38, 0)")
-    path = f"{output_root(spark)}/trials-{c['frame'].agg(F.coalesce(F.sum(row), F.lit(0))).first()[0]}"
+def _search(spark: SparkSession, c: dict[str, DataFrame], n_trials: int, seconds: float | None) -> DataFrame:
+    """The stored trials over this corpus, after searching on for those of the first ``n_trials`` that are missing."""
+    row = F.xxhash64(*TR.KEYS, "metrics", "labels").cast("decimal(38, 0)")
+    path = f"{output_root(spark)}/trials-{c['rows'].agg(F.coalesce(F.sum(row), F.lit(0))).first()[0]}"
     done = {r.trial for r in _stored_trials(spark, path, n_trials).select("trial").collect()}  # a number per trial
     if len(done) < n_trials:
-        train, own = _side(c["frame"], c["split"], "train"), f"{path}/{uuid.uuid4().hex[:12]}"
-        for trial in TR.tune(train, _folds(c), n_trials, done=done):
-            write_table(spark.createDataFrame([trial], TRIAL).coalesce(1), own, "append")
+        own = f"{path}/{uuid.uuid4().hex[:12]}"
+        for trials in R.tune(_examples(c), n_trials, seconds=seconds, done=done):
+            write_table(spark.createDataFrame(trials, TRIAL).coalesce(1), own, "append")
     return _stored_trials(spark, path, n_trials)
 
 
-def _best(trials: DataFrame) -> tuple[float, TR.TreeParams]:
+def _best(trials: DataFrame) -> tuple[float, TreeParams]:
     """The lowest loss and its parameters; ties go to the earlier trial."""
     best = trials.orderBy(F.col("loss"), "trial").first()
-    return best["loss"], TR.TreeParams(**{k: best[k] for k in TR.SEARCH_SPACE})
+    return best["loss"], TreeParams(**{k: best[k] for k in R.SEARCH_SPACE})
 
 
-def tune_recommender(spark: SparkSession, folder: str, n_trials: int = N_TRIALS) -> DataFrame:
-    """Seeded random search over the seven tree parameters; every trial is recorded."""
-    return _search(spark, corpus(spark, folder), n_trials)
+def tune_recommender(spark: SparkSession, folder: str, n_trials: int = N_TRIALS, seconds: float | None = SEARCH_SECONDS) -> DataFrame:
+    """Seeded random search over the seven tree parameters; every trial is recorded. ``seconds=None`` runs all trials."""
+    return _search(spark, corpus(spark, folder), n_trials, seconds)
 
 
-def _final(spark: SparkSession, c: dict[str, DataFrame], n_trials: int) -> tuple[list, str]:
-    """The classifiers with the best parameters of the search, and where they are saved."""
-    params = _best(_search(spark, c, n_trials))[1]
-    train = _side(c["frame"], c["split"], "train").cache()
-    models = TR.fit_rules(train, params, RULE_TYPES, weighted=False)
-    out = run_folder(spark, "recommender")
-    TR.save_models(models, out)
-    return models, out
-
-
-def train_final(spark: SparkSession, folder: str, n_trials: int = N_TRIALS) -> DataFrame:
+def train_final(spark: SparkSession, folder: str, n_trials: int = N_TRIALS, seconds: float | None = SEARCH_SECONDS) -> DataFrame:
     """Refit the best parameters on all training tables, unweighted, and save the 13 classifiers for scoring."""
     c = corpus(spark, folder)
-    models, out = _final(spark, c, n_trials)
-    rows = [(m.rule_type, m.model is not None, m.constant, out) for m in models]
-    return spark.createDataFrame(rows, "rule_type string, trained boolean, constant double, model_path string")
+    return _saved(spark, _fit(spark, c, _best(_search(spark, c, n_trials, seconds))[1], "recommender"))
 
 
-def _test_loss(c: dict[str, DataFrame], models: list) -> DataFrame:
-    test = _side(c["frame"], c["split"], "test")
-    pred = TR.predictions(models, test.select(*TR.KEYS, "features").dropDuplicates(TR.KEYS))
-    return TR.hamming_loss(test.select(*TR.KEYS, "rule_type", "target").join(pred, TR.KEYS + ["rule_type"]))
+def _test_loss(c: dict[str, DataFrame], leaves: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Hamming loss of classifiers on the held-out tables; a column profiled more than once counts with each profile."""
+    scores = score_with_leaves(_side(c["profiles"], c["split"], "test"), leaves)
+    pairs = scores.join(c["targets"].groupBy(*TR.KEYS, "rule_type").agg(F.max("target").alias("target")), [*TR.KEYS, "rule_type"])
+    return TR.hamming_loss(pairs.withColumn("prediction", (F.col("confidence") > threshold).cast("int")))
 
 
-def test_split_loss(spark: SparkSession, folder: str, n_trials: int = N_TRIALS) -> DataFrame:
-    """Hamming loss of the refitted recommender on the held-out tables."""
-    c = corpus(spark, folder)
-    models, _ = _final(spark, c, n_trials)
-    return _test_loss(c, models)
+def test_split_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Hamming loss of the stored classifiers on the held-out tables."""
+    return _test_loss(corpus(spark, folder), read_table(spark, folder, "rule_classifiers"))
 
 
-def train_recommender(spark: SparkSession, folder: str, n_trials: int = N_TRIALS) -> DataFrame:
-    """Split, weight, search by 5-fold cross-validation, refit, save, and score the held-out split."""
+def train_recommender(spark: SparkSession, folder: str, n_trials: int = N_TRIALS, seconds: float | None = SEARCH_SECONDS) -> DataFrame:
+    """Split, weight, search by 5-fold cross-validation, refit, save, and test on the held-out tables."""
     c = corpus(spark, folder)
-    models, path = _final(spark, c, n_trials)
-    trials, test = _search(spark, c, n_trials), _test_loss(c, models).first()
+    trials = _search(spark, c, n_trials, seconds)
+    loss, params = _best(trials)
+    path = _fit(spark, c, params, "recommender")
+    test = _test_loss(c, spark.read.schema(R.LEAVES).parquet(path)).first()
     return spark.createDataFrame(
-        [(trials.count(), _best(trials)[0], int(test["cells"]), test["hamming_loss"], path)],
+        [(trials.count(), loss, int(test["cells"]), test["hamming_loss"], path)],
         "trials int, best_cv_loss double, test_cells bigint, test_hamming_loss double, model_path string",
     )
 
 
-def score_rules(spark: SparkSession, folder: str, n_trials: int = N_TRIALS) -> DataFrame:
-    """Profile the landed table and score all 13 rules for each of its columns."""
-    c = corpus(spark, folder)
-    models, _ = _final(spark, c, n_trials)
+def score_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile the landed table and score all 13 rules for each of its columns with the stored classifiers."""
     profiles = P.profile(read_table(spark, folder, "intake_records"), "intake_records")
-    return TR.score(models, TR.features(profiles))
+    return score_with_leaves(profiles, read_table(spark, folder, "rule_classifiers"))
 
 
-def suggest_rules(spark: SparkSession, folder: str, threshold: float = 0.5, n_trials: int = N_TRIALS) -> DataFrame:
+def suggest_rules(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
     """From the landed table to its suggested rules: profile, score, keep > threshold, learn, write."""
-    c = corpus(spark, folder)
-    models, _ = _final(spark, c, n_trials)
-    df = read_table(spark, folder, "intake_records")
-    scores = TR.score(models, TR.features(P.profile(df, "intake_records")))
-    return learn_and_write_rules(spark, df, L.select_rules(scores, threshold), "intake_records")
+    return suggested_rules(spark, folder, threshold)
