@@ -7,7 +7,7 @@ from tidemark.functions import columns as C
 from tidemark.operators import learn as L
 from tidemark.operators import validate as V
 from tidemark.operators.catalog import CATALOG_DDL, usable_rules
-from tidemark.operators.profile import profile
+from tidemark.operators.profile import profile, value_counts
 
 
 def test_signed_zeros_are_one_value(spark):
@@ -48,3 +48,24 @@ def test_long_value_sets_are_learned_whole(spark):
     pairs = spark.createDataFrame([("c", "values_in_set", 1.0)], "column_name string, rule_type string, confidence double")
     rules, _ = L.learn_rules(df, pairs, "t")
     assert rules.select(F.size("rho_set")).first()[0] == 1_000_050
+
+
+def test_long_texts_are_profiled_by_digest(spark):
+    # Made-up texts: long ones that repeat or differ in their last letter, long numbers and padded dates.
+    plain = ["x" * 99 + "a", "x" * 99 + "b", "x" * 99 + "a", "X" * 120, "Aé" * 60, "short", None, ""]
+    numbers = ["0" * 90 + "7", "7", " " * 80 + "7 ", "-0", "0", "5", "5", "9"]
+    df = spark.createDataFrame(list(zip(plain, numbers)), "plain string, numbers string")
+    rows = {r.column_name: r for r in profile(df, "t").collect()}
+    p, n = rows["plain"], rows["numbers"]
+    assert (p.semantic_dtype, p.unique_values_count, p.top_value_counts, p.unique_pattern_count, p.top_pattern_counts) == ("string", 6, 2, 5, 3)
+    assert (p.string_length_min, p.string_length_max, p.average_string_length) == (0, 120, (3 * 100 + 120 + 120 + 5) / 7)
+    assert (p.lower_case_strings, p.upper_case_strings, p.empty_property) == (4 / 7, 1 / 7, 1)
+    assert (n.semantic_dtype, n.unique_values_count, n.mode, n.median, n.max) == ("numeric", 4, 7.0, 6.0, 9.0)
+    counts = value_counts(df, "t", whole_texts=False)
+    assert counts.filter(F.col("long").isNotNull()).count() == 4
+    assert counts.filter(F.length("txt") > 64).count() == 2  # only the two long numbers stay
+
+
+def test_signed_zeros_in_texts_are_one_number(spark):
+    row = profile(spark.createDataFrame([("0",), ("-0",), ("5",), ("5",), ("7",)], "x string"), "t").first()
+    assert (row.unique_values_count, row.mode, row.top_value_counts) == (3, 0.0, 2)

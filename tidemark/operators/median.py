@@ -14,9 +14,9 @@ Each level is a plain aggregation, a bounded window and a join with a table of t
 key. Weights let the input be a frequency table ``(key, value, count)`` as well as raw rows.
 The lower and upper middle values are averaged, so an even count gives the mean of the two.
 
-Values are first collapsed into a frequency table. When no chosen level-1 bucket holds
-more than ``DIRECT_LIMIT`` distinct values (the bound the last level guarantees), its rows
-are ranked directly and the middle level is skipped.
+Only bucket counts and the values of the chosen buckets are ever shuffled; for these, the rows
+are read a second time. When no chosen level-1 bucket holds more than ``DIRECT_LIMIT`` distinct
+values (the bound the last level guarantees), they are ranked directly and the middle level is skipped.
 """
 
 from __future__ import annotations
@@ -86,35 +86,32 @@ def exact_median(
     value: str,
     weight: str | None = None,
     small_keys: bool = False,
-    distinct: bool = False,
     direct_limit: int = DIRECT_LIMIT,
 ) -> DataFrame:
     """``(keys..., median)`` for every key with at least one non-null value.
 
     ``value`` must be a double column; NULL and NaN values are ignored. ``weight`` is an
     optional count column (a frequency table). ``small_keys`` says the number of keys is known
-    to be small, so the two-rows-per-key selection tables may be broadcast. ``distinct`` says
-    each (key, value) occurs once already. Rows of the chosen coarse buckets are ranked
-    directly when no key has more than ``direct_limit`` of them, else refined once more.
+    to be small, so the two-rows-per-key selection tables may be broadcast. Values of the chosen
+    coarse buckets are ranked directly when no key has more than ``direct_limit`` of them, else refined once more.
     """
     w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
     freq = df.select(*keys, F.col(value).cast("double").alias("_x"), w.alias("_w")).filter(
         F.col("_x").isNotNull() & ~F.isnan("_x")
     )
-    if not distinct:
-        freq = freq.groupBy(*keys, "_x").agg(F.sum("_w").alias("_w"))
     cls, l1, l2 = _buckets(F.col("_x"))
-    base = cut_lineage(freq.select(*keys, "_x", "_w", cls.alias("_c0"), l1.alias("_c1"), l2.alias("_c2")))
+    base = freq.select(*keys, "_x", "_w", cls.alias("_c0"), l1.alias("_c1"), l2.alias("_c2"))
 
     def maybe_small(t: DataFrame) -> DataFrame:
         return F.broadcast(t) if small_keys else t
 
-    targets = _targets(base.groupBy(*keys).agg(F.sum("_w").alias("_n")), keys)
-    lvl1 = base.groupBy(*keys, "_c0", "_c1").agg(F.sum("_w").alias("c"))
+    lvl1 = cut_lineage(base.groupBy(*keys, "_c0", "_c1").agg(F.sum("_w").alias("c")))
+    targets = _targets(lvl1.groupBy(*keys).agg(F.sum("c").alias("_n")), keys)
     sel1 = _pick(lvl1.join(maybe_small(targets), keys), keys + ["tid"], ["_c0", "_c1"]).select(
         *keys, "tid", "_c0", "_c1", (F.col("target") - (F.col("_cum") - F.col("c"))).alias("target")
     )
-    cand = cut_lineage(base.join(maybe_small(sel1), keys + ["_c0", "_c1"]))
+    near = base.join(maybe_small(sel1), keys + ["_c0", "_c1"])
+    cand = cut_lineage(near.groupBy(*keys, "tid", "target", "_c0", "_c1", "_c2", "_x").agg(F.sum("_w").alias("_w")))
     widest = cand.groupBy(*keys, "tid").count().agg(F.max("count")).first()[0] or 0
     if widest > direct_limit:
         lvl2 = cand.groupBy(*keys, "tid", "target", "_c0", "_c1", "_c2").agg(F.sum("_w").alias("c"))

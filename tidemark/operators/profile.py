@@ -4,6 +4,7 @@ Every statistic is derived from one frequency table, ``counts``: how many rows o
 (table, column) hold each text form (NULL included). Building it is the only pass over the
 data: one ``inline`` of (column, text) pairs and one aggregation with map-side combining, so
 a value that holds a third of all rows collapses to one row per map task before the shuffle.
+Long texts stay where they are read: a digest and the few features that the statistics need take their place.
 Types are then inferred from the distinct texts, each text is coerced once, and all metrics
 are aggregations of the (small per key) coerced frequency table.
 
@@ -28,27 +29,51 @@ from tidemark.functions.vocabulary import (
     STRING_METRICS,
 )
 from tidemark.operators.median import exact_median
-from tidemark.operators.types import physical_class_expr, semantic_from_flags, type_flag_aggregate
+from tidemark.operators.types import ALL_BITS, physical_class_expr, semantic_from_flags, type_mask
 from tidemark.session import cut_lineage
 
 KEY = ["table_name", "column_name"]
 COUNTS_SCHEMA = "table_name string, column_name string, dtype string, txt string, n bigint"
+LONG = "struct<digest: string, shape: string, length: int, lower: boolean, upper: boolean>"
+COUNTED = ["table_name", "column_name", "dtype", "txt", "long"]  # what the rows of a frequency table are counted by
+
+# Texts of more bytes are counted by digest, unless they stand for a number, date or boolean.
+LONG_BYTES = 64
 
 # Largest number of (table, column) keys whose type table is broadcast to the frequency table.
 BROADCAST_KEYS = 200_000
 
 
+def _is_lower(text: Column) -> Column:
+    return text.rlike(r"\p{Ll}") & ~text.rlike(r"[\p{Lu}\p{Lt}]")
+
+
+def _is_upper(text: Column) -> Column:
+    return text.rlike(r"\p{Lu}") & ~text.rlike(r"[\p{Ll}\p{Lt}]")
+
+
+def digest_long_texts(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``long``: long texts in ``txt`` give way to their digest, shape digest, length and letter case."""
+    text = F.col("txt")
+    features = F.struct(F.md5(text).alias("digest"), F.md5(C.shape(text)).alias("shape"), F.length(text).alias("length"), _is_lower(text).alias("lower"), _is_upper(text).alias("upper"))
+    is_long = F.when(F.octet_length(text) > LONG_BYTES, type_mask(text) == 0).otherwise(False)
+    rows = rows.withColumn("long", F.when(is_long, features).cast(LONG))
+    return rows.withColumn("txt", F.when(F.col("long").isNull(), text))
+
+
 def value_counts(
     df: DataFrame,
     table_name: str | Column,
     columns: Iterable[str] | None = None,
     aggregate: bool = True,
+    whole_texts: bool = True,
 ) -> DataFrame:
     """``(table_name, column_name, dtype, txt, n)``: rows per text form of every column.
 
     ``table_name`` is a literal name or an expression naming each row's slice. NaN counts as
     NULL. With ``aggregate=False`` the exploded rows (``n`` = 1) are returned, for callers that
-    aggregate them themselves, such as a streaming query.
+    aggregate them themselves, such as a streaming query. Without ``whole_texts``, which profiles don't need,
+    there is also ``long`` (see :func:`digest_long_texts`).
     """
     wanted = set(columns) if columns is not None else None
     fields = [f for f in df.schema.fields if wanted is None or f.name in wanted]
@@ -64,21 +89,23 @@ def value_counts(
         ]
     )
     exploded = df.select(name_col.cast("string").alias("table_name"), F.inline(pairs))
+    exploded = exploded if whole_texts else digest_long_texts(exploded)
     if not aggregate:
         return exploded.withColumn("n", F.lit(1).cast("bigint"))
-    counts = exploded.groupBy("table_name", "column_name", "dtype", "txt").agg(F.count(F.lit(1)).alias("n"))
+    counts = exploded.groupBy(*exploded.columns).agg(F.count(F.lit(1)).alias("n"))
     if isinstance(table_name, str):
         # An empty table still gets one row per column.
         skeleton = df.sparkSession.createDataFrame(
             [(table_name, f.name, f.dataType.simpleString(), None, 0) for f in fields], COUNTS_SCHEMA
         )
-        counts = counts.unionByName(skeleton)
+        counts = counts.unionByName(skeleton, allowMissingColumns=True)
     return counts
 
 
 def types_from_counts(counts: DataFrame) -> DataFrame:
     """``(table_name, column_name, dtype, physical_class, semantic_dtype, datetime_format)`` per key."""
-    flags = counts.groupBy("table_name", "column_name", "dtype").agg(type_flag_aggregate(F.col("txt")))
+    mask = F.when(F.col("long").isNull(), type_mask(F.col("txt"))).otherwise(0)
+    flags = counts.groupBy("table_name", "column_name", "dtype").agg(F.coalesce(F.bit_and(mask), F.lit(ALL_BITS)).alias("type_mask"))
     physical = physical_class_expr(F.col("dtype"))
     semantic, fmt = semantic_from_flags(physical, F.col("type_mask"))
     return flags.select(
@@ -92,7 +119,7 @@ def types_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def coerce_counts(counts: DataFrame, types: DataFrame, small_keys: bool) -> DataFrame:
-    """Frequency table of coerced values: ``(key, dtype, semantic_dtype, ctxt, cnum, cts, n)``.
+    """Frequency table of coerced values: ``(key, dtype, semantic_dtype, ctxt, long, cnum, cts, n)``.
 
     Different raw texts may coerce to one value (' T ' and 't', '007' and '7'), so counts are
     summed again per coerced text.
@@ -104,11 +131,11 @@ def coerce_counts(counts: DataFrame, types: DataFrame, small_keys: bool) -> Data
     keys = ["table_name", "column_name", "dtype", "semantic_dtype"]
     # A column that keeps its class keeps its texts, so its counts pass through unchanged.
     same = (sem == phys) & (F.col("dtype") != "date")
-    kept = joined.filter(same).select(*keys, txt.alias("ctxt"), "n")
+    kept = joined.filter(same).select(*keys, txt.alias("ctxt"), "long", "n")
     # One small expression per kind of conversion keeps every generated method compact.
     branches = [
         ((sem == C.BOOLEAN) & (phys != C.BOOLEAN), C.boolean_value(txt).cast("string")),
-        ((sem == C.NUMERIC) & from_string, C.numeric_value(txt).cast("string")),
+        ((sem == C.NUMERIC) & from_string, (C.numeric_value(txt) + 0.0).cast("string")),  # so that -0 is 0
         ((sem == C.DATETIME) & from_string, C.timestamp_text(C.datetime_value(txt, F.col("datetime_format")))),
         ((sem == C.DATETIME) & (F.col("dtype") == "date"), C.timestamp_text(txt.try_cast("timestamp_ntz"))),
     ]
@@ -116,7 +143,8 @@ def coerce_counts(counts: DataFrame, types: DataFrame, small_keys: bool) -> Data
     coerced = parts[0]
     for part in parts[1:]:
         coerced = coerced.unionAll(part)
-    summed = kept.unionAll(coerced.groupBy(*keys, "ctxt").agg(F.sum("n").alias("n")))
+    coerced = coerced.groupBy(*keys, "ctxt").agg(F.sum("n").alias("n"))
+    summed = kept.unionAll(coerced.select(*keys, "ctxt", F.lit(None).cast(LONG).alias("long"), "n"))
     sem = F.col("semantic_dtype")
     return summed.select(
         "*",
@@ -132,8 +160,8 @@ def _base_metrics(cf: DataFrame) -> DataFrame:
 
 def _shape_metrics(cf: DataFrame) -> DataFrame:
     shapes = (
-        cf.filter(F.col("ctxt").isNotNull() & (F.col("n") > 0))
-        .groupBy(*KEY, C.shape(F.col("ctxt")).alias("shape"))
+        cf.filter((F.col("ctxt").isNotNull() | F.col("long").isNotNull()) & (F.col("n") > 0))
+        .groupBy(*KEY, F.coalesce("long.shape", C.shape(F.col("ctxt"))).alias("shape"))
         .agg(F.sum("n").alias("m"))
     )
     return shapes.groupBy(*KEY).agg(
@@ -150,16 +178,16 @@ def _key_metrics(cf: DataFrame) -> DataFrame:
     their semantic type, so one pass over the table gives every family's first stage.
     """
     n, t, x, sem = F.col("n"), F.col("ctxt"), F.col("cnum"), F.col("semantic_dtype")
-    nn = t.isNotNull() & (n > 0)
+    there = t.isNotNull() | F.col("long").isNotNull()
+    nn = there & (n > 0)
     is_num = nn & (sem == C.NUMERIC) & x.isNotNull()
     is_str = nn & (sem == C.STRING)
     is_dt = nn & (sem == C.DATETIME) & F.col("cts").isNotNull()
-    length = F.length(t)
-    lower = t.rlike(r"\p{Ll}") & ~t.rlike(r"[\p{Lu}\p{Lt}]")
-    upper = t.rlike(r"\p{Lu}") & ~t.rlike(r"[\p{Ll}\p{Lt}]")
+    length = F.coalesce("long.length", F.length(t))
+    lower, upper = F.coalesce("long.lower", _is_lower(t)), F.coalesce("long.upper", _is_upper(t))
     agg = cf.groupBy(*KEY).agg(
         F.sum(n).alias("row_count"),
-        F.coalesce(F.sum(F.when(t.isNotNull(), n)), F.lit(0)).alias("property_count"),
+        F.coalesce(F.sum(F.when(there, n)), F.lit(0)).alias("property_count"),
         F.count(F.when(nn, F.lit(1))).alias("unique_values_count"),
         F.max(F.when(nn, n)).alias("top_value_counts"),
         F.min(F.when(nn, n)).alias("bottom_value_counts"),
@@ -221,7 +249,7 @@ def _spread_and_median(cf: DataFrame, means: DataFrame, small_keys: bool) -> Dat
     m = F.broadcast(means) if small_keys else means
     x, n = F.col("cnum"), F.col("n")
     spread = num.join(m, KEY).groupBy(*KEY).agg(F.sum(n * (x - F.col("mean")) * (x - F.col("mean"))).alias("_ss"))
-    medians = exact_median(num, KEY, "cnum", "n", small_keys=small_keys, distinct=True)
+    medians = exact_median(num, KEY, "cnum", "n", small_keys=small_keys)
     return spread.join(medians, KEY)
 
 
@@ -242,7 +270,7 @@ def _finish_numeric(out: DataFrame) -> DataFrame:
 
 
 def profile_from_counts(counts: DataFrame, small_keys: bool | None = None) -> DataFrame:
-    """The profiles table from a frequency table made by :func:`value_counts`.
+    """The profiles table from a frequency table made by :func:`value_counts` without whole texts.
 
     ``counts`` should already be materialised (it is read several times). ``small_keys``
     says whether the per-key tables may be broadcast; when None it is decided by counting keys.
@@ -297,7 +325,7 @@ def profile(
         name: str | Column = table_name
     else:
         name = F.concat(F.lit(prefix if prefix is not None else f"{table_name}_"), C.col(group_by).cast("string"))
-    counts = cut_lineage(value_counts(df, name))
+    counts = cut_lineage(value_counts(df, name, whole_texts=False))
     profiles = profile_from_counts(counts)
     if extra and group_by is None:
         from tidemark.operators.metrics import extra_metrics
@@ -312,7 +340,7 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """Profile several tables in one job; each table's types come from its own rows."""
     counts = None
     for name, df in tables.items():
-        c = value_counts(df, name)
+        c = value_counts(df, name, whole_texts=False)
         counts = c if counts is None else counts.unionByName(c)
     return profile_from_counts(cut_lineage(counts))
 

@@ -61,12 +61,8 @@ def coerce_datetime(spark: SparkSession, folder: str) -> DataFrame:
 
 def value_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Shape histogram of every column's raw non-null values."""
-    counts = P.value_counts(_intake(spark, folder), TABLE)
-    return (
-        counts.filter(F.col("txt").isNotNull() & (F.col("n") > 0))
-        .groupBy("column_name", C.shape(F.col("txt")).alias("shape"))
-        .agg(F.sum("n").cast("bigint").alias("value_count"))
-    )
+    rows = P.value_counts(_intake(spark, folder), TABLE, aggregate=False).filter(F.col("txt").isNotNull())
+    return rows.groupBy("column_name", C.shape(F.col("txt")).alias("shape")).agg(F.count("*").alias("value_count"))
 
 
 def coerce_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +119,7 @@ def datetime_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _coerced_counts(spark: SparkSession, folder: str) -> DataFrame:
-    counts = cut_lineage(P.value_counts(_intake(spark, folder), TABLE))
+    counts = cut_lineage(P.value_counts(_intake(spark, folder), TABLE, whole_texts=False))
     types = P.types_from_counts(counts)
     return P.coerce_counts(counts, types, small_keys=True)
 

@@ -1,6 +1,6 @@
 """Streaming profile: keep a table's 32-statistic profile current while its files land.
 
-The streaming state is the raw frequency table ``(table_name, column_name, dtype, txt, n)``
+The streaming state is the raw frequency table ``(table_name, column_name, dtype, txt, long, n)``
 kept by one checkpointed streaming aggregation. Every profile statistic, semantic types
 included, is a function of that table, so after each micro-batch ``foreachBatch`` recomputes
 the profile from the whole state with the batch profiler's own code. A type can therefore
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.profile import profile_from_counts, value_counts
+from tidemark.operators.profile import COUNTED, profile_from_counts, value_counts
 from tidemark.session import cut_lineage
 
 
@@ -34,11 +34,11 @@ def start_stream_profile(
     ``profiles``; read the latest with :func:`tidemark.sources.read_latest`.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
-    exploded = value_counts(stream, table_name, aggregate=False)
-    state = exploded.groupBy("table_name", "column_name", "dtype", "txt").agg(F.sum("n").alias("n"))
+    exploded = value_counts(stream, table_name, aggregate=False, whole_texts=False)
+    state = exploded.groupBy(*COUNTED).agg(F.sum("n").alias("n"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        counts = cut_lineage(batch.select("table_name", "column_name", "dtype", "txt", F.col("n").cast("bigint").alias("n")))
+        counts = cut_lineage(batch.select(*COUNTED, F.col("n").cast("bigint").alias("n")))
         # A re-run of the same micro-batch rewrites only its own folder.
         profile_from_counts(counts, small_keys=True).write.mode("overwrite").parquet(f"{profiles.rstrip('/')}/batch_id={batch_id}")
 
