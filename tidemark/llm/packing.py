@@ -4,6 +4,7 @@ Each text becomes a vector of hashed byte pairs, projected to a few dimensions.
 falls in has a key on a Hilbert curve, along which near cells follow each other. Documents are sorted
 by that key across the cluster, and each partition lays its ids end to end and cuts them at the
 sequence length; only a partition's last sequence can be short, and only that one needs padding.
+The curve is cut into partitions of about equally many bytes, as a sample of the documents tells.
 
 Null and empty texts give only the end id. Repeated rows are packed one by one; columns other than
 the id and the text are ignored.
@@ -24,6 +25,9 @@ from tidemark.llm.arrow import map_batches, raw, slices
 from tidemark.llm.tokens import words_of
 
 DIMENSIONS, BITS, BUCKETS = 4, 6, 1024
+STRETCHES = 4096  # of the curve; several short ones share a partition, and one with much text has several
+SAMPLED = 16  # every so manieth document, by hash, tells how much text each stretch holds
+PART_BYTES = 32 << 20
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 
 
@@ -63,14 +67,33 @@ def curve_keys(texts: pa.Array) -> np.ndarray:
     return hilbert_keys(np.minimum((place * (1 << BITS)).astype(np.int64), (1 << BITS) - 1))
 
 
+def deal_curve(stretch: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """First partition and number of partitions of every stretch, and how many there are in all, at least about ``least``."""
+    held = np.bincount(stretch, sizes, STRETCHES)
+    share = min(PART_BYTES, max(held.sum() / least, 1 << 20))
+    end = np.cumsum(held)
+    first = ((end - held) / share).astype(np.int64)
+    own = np.maximum(np.ceil(held / share), 1).astype(np.int64)
+    return first, own, int((first + own).max())
+
+
 def pack(docs: DataFrame, tokenizer: bytes, end_id: int, length: int = 2048, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per piece of a document: its ids, its place in the document and in its sequence."""
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(STRETCHES, np.int64)
+        for batch in slices(batches):
+            np.add.at(held, curve_keys(batch["text"]) // per_stretch, np.diff(raw(batch["text"])[1]))
+        yield pa.record_batch({"stretch": pa.array(np.flatnonzero(held)), "bytes": pa.array(held[held > 0])})
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"], "curve_key": pa.array(curve_keys(batch["text"]))})
+            keys = curve_keys(batch["text"])
+            at = keys // per_stretch
+            part = first[at] + batch["draw"].to_numpy() % own[at]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": batch["text"], "curve_key": pa.array(keys), "part": pa.array(part.astype(np.int32))})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, filled = words_of(tokenizer.value), TaskContext.get().partitionId() << 36
@@ -91,7 +114,13 @@ def pack(docs: DataFrame, tokenizer: bytes, end_id: int, length: int = 2048, doc
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
             yield pa.record_batch([*columns, pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))], names)
 
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    order = [F.col("curve_key"), F.col("doc_id"), F.xxhash64("text")]
-    placed = map_batches(rows, place, "doc_id long, text string, curve_key long")
-    return map_batches(placed.repartitionByRange(*order).sortWithinPartitions(*order), cut, PIECES)
+    per_stretch = (1 << DIMENSIONS * BITS) // STRETCHES
+    draw = F.pmod(F.xxhash64(doc_id, text), F.lit(1 << 30))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), draw.alias("draw"))
+    held = map_batches(rows.filter(F.col("draw") % SAMPLED == 0), measure, "stretch long, bytes long").groupBy("stretch").agg(F.sum("bytes").alias("bytes"))
+    held = held.toArrow()  # at most a row per stretch
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    first, own, parts = deal_curve(held["stretch"].to_numpy(), held["bytes"].to_numpy() * SAMPLED, cores)
+    placed = map_batches(rows, place, "doc_id long, text string, curve_key long, part int")
+    placed = placed.repartitionById(parts, "part").drop("part").sortWithinPartitions("curve_key", "doc_id", F.xxhash64("text"))
+    return map_batches(placed, cut, PIECES)
