@@ -5,13 +5,12 @@ so its size depends on ``BUCKETS`` and the number of languages alone. It is fitt
 ``TRAINING_TEXTS`` labelled texts per language, chosen by a hash of their id; every text is scored
 as a whole, by summing the entries of its n-grams.
 
-Null texts and texts without a letter are ``und`` with score 0. Without labelled rows every text is
+Null texts and texts without a letter (a character of Unicode's letter categories) are ``und`` with score 0. Without labelled rows every text is
 ``und``. Repeated rows are predicted row by row; other columns are ignored.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +23,6 @@ from tidemark.llm.arrow import map_batches, slices
 BUCKETS = 1 << 15
 TRAINING_TEXTS = 4_000
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +71,7 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "t
         names, matrix = shared.value
         for batch in slices(batches, "_text"):
             texts = batch["_text"].to_pylist()
-            known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if names else []
+            known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if names else []
             lang, p = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             if known:
                 g, starts = grams([texts[i] for i in known])
