@@ -18,26 +18,47 @@ SOURCE_WEIGHTS = [5, 2, 1]
 MIX_SHARE = 1.5
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns named by number, which clash with none that an operator adds, and the number of each name."""
+    names = {name: f"c{k}" for k, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
+def renamed(docs: DataFrame, names: dict[str, str]) -> DataFrame:
+    """The numbered columns under their own names."""
+    return docs.select(*[F.col(number).alias(name) for name, number in names.items()])
+
+
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or letters, whose language cannot be told, and fill in missing languages."""
+    """Drop documents without text or letters, whose language cannot be told, and fill in missing languages.
+
+    Repeated rows are judged one by one. If nothing is labelled, missing languages stay missing.
+    """
     model = language.fit(docs, F.col("lang"))
     if not model[0]:
-        return docs.filter(F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]"))  # nothing is labelled, so no language can be filled in
-    told = language.predict(docs, model, keep=tuple(docs.columns)).filter(F.col("lang_pred") != language.UNDETERMINED)
-    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    rows, names = numbered(docs)
+    told = language.predict(rows, model, text=names["text"], keep=tuple(rows.columns)).filter(F.col("lang_pred") != language.UNDETERMINED)
+    return renamed(told.withColumn(names["lang"], F.coalesce(names["lang"], "lang_pred")), names)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles overlap by 80%."""
-    found = near_duplicates.near_duplicates(docs)
-    dropped = found.filter("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    """Keep one document of each group whose five-word shingles overlap by 80%.
+
+    Rows are told apart by id and text: of repeated rows one stays, and different texts of one id are judged each for itself.
+    """
+    rows, names = numbered(docs)
+    rows = rows.withColumn("key", F.xxhash64(names["doc_id"], names["text"]))
+    found = near_duplicates.near_duplicates(rows, doc_id="key", text=names["text"])
+    left = rows.join(found.filter("not kept").select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti")
+    return renamed(left.dropDuplicates([names["doc_id"], names["text"]]), names)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and credentials by their kind."""
-    clean = personal_data.redact(personal_data.find_personal_data(docs))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Replace personal data and credentials by their kind; every row stays, null texts too."""
+    rows, names = numbered(docs)
+    clean = personal_data.redact(personal_data.find_personal_data(rows, names["text"]), names["text"])
+    return renamed(clean, names).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
