@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.vocabulary import RULE_TYPES
+from tidemark.functions.vocabulary import METRIC_NAMES, RULE_TYPES
+from tidemark.operators.median import exact_quantiles
+from tidemark.session import cut_lineage
 
 KEYS = ["table_name", "column_name"]
 VOTERS = ["kmeans_high", "kmeans_mid", "dbscan_high", "dbscan_mid"]
@@ -194,3 +196,24 @@ def weak_labels(votes: DataFrame, model: DataFrame) -> DataFrame:
     prob = F.when(fired == 0, F.lit(0.5)).otherwise(F.lit(1.0) / (F.lit(1.0) + F.exp(-logit)))
     label = F.when((fired == 0) | (prob == 0.5), F.lit(-1)).when(prob > 0.5, F.lit(1)).otherwise(F.lit(0))
     return joined.select(*KEYS, "rule_type", prob.alias("prob"), label.alias("label"))
+
+
+def describe_clusters(profiles: DataFrame, kmeans: DataFrame, dbscan: DataFrame) -> DataFrame:
+    """``(algorithm, cluster, metric, members, present, q1, median, q3, type_median)`` for clusters with members.
+
+    Members are profile rows, repeats included; a repeated assignment counts once. ``present`` counts the metric's
+    values other than NULL and NaN, over which its exact quartiles are taken. ``type_median`` is the metric's median over
+    all profiles of the cluster's type, the text before the first '_' of its name.
+    """
+    assigned = [m.select(*KEYS, F.lit(a).alias("algorithm"), F.col(f"{a}_cluster").alias("cluster")) for a, m in (("kmeans", kmeans), ("dbscan", dbscan))]
+    assigned = assigned[0].unionByName(assigned[1]).filter(F.col("cluster").isNotNull()).distinct()
+    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.nanvl(F.col(m).cast("double"), F.lit(None)).alias("value")) for m in METRIC_NAMES])
+    rows = profiles.select(*KEYS, "semantic_dtype", metrics.alias("metrics"))
+    groups = rows.join(assigned, KEYS).select("algorithm", "cluster", "metrics").unionByName(rows.select(F.lit("").alias("algorithm"), F.col("semantic_dtype").alias("cluster"), "metrics"))
+    values = cut_lineage(groups).select("algorithm", "cluster", F.inline("metrics"))
+    keys = ["algorithm", "cluster", "metric"]
+    quartiles = cut_lineage(exact_quantiles(values, keys, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}))
+    counts = values.filter("algorithm != ''").groupBy(*keys).agg(F.count(F.lit(1)).alias("members"), F.count("value").alias("present"))
+    types = quartiles.filter("algorithm = ''").select(F.col("cluster").alias("_type"), "metric", F.col("median").alias("type_median"))
+    out = counts.join(quartiles, keys, "left").withColumn("_type", F.substring_index("cluster", "_", 1)).join(types, ["_type", "metric"], "left")
+    return out.select(*keys, "members", "present", "q1", "median", "q3", "type_median")

@@ -13,6 +13,7 @@ three-level radix selection instead:
 Each level is a plain aggregation, a bounded window and a join with a table of two rows per
 key. Weights let the input be a frequency table ``(key, value, count)`` as well as raw rows.
 The lower and upper middle values are averaged, so an even count gives the mean of the two.
+Other quantiles are found the same way, from the two ranks next to their position.
 
 Only bucket counts and the values of the chosen buckets are ever shuffled; for these, the rows
 are read a second time. When no chosen level-1 bucket holds more than ``DIRECT_LIMIT`` distinct
@@ -60,37 +61,33 @@ def _pick(counts: DataFrame, part: list[str], order: list[str]) -> DataFrame:
     return ranked.filter((F.col("_cum") - F.col("c") < F.col("target")) & (F.col("target") <= F.col("_cum")))
 
 
-def _targets(totals: DataFrame, keys: list[str]) -> DataFrame:
-    return totals.select(
-        *keys,
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("tid"), ((F.col("_n") + 1) / 2).cast("bigint").alias("target")),
-                F.struct(F.lit(1).alias("tid"), ((F.col("_n") / 2).cast("bigint") + 1).alias("target")),
-            )
-        ).alias("_t"),
-    ).select(*keys, "_t.tid", "_t.target")
+def _targets(totals: DataFrame, keys: list[str], shares: list[float]) -> DataFrame:
+    """The ranks next to each share's position among ``_n`` values, and how much each counts (``part``)."""
+    ranks = []
+    for k, share in enumerate(shares):
+        at = (F.col("_n") - 1) * F.lit(float(share))
+        ranks.append(F.struct(F.lit(2 * k).alias("tid"), (F.floor(at) + 1).alias("target"), (1 - (at - F.floor(at))).alias("part")))
+        ranks.append(F.struct(F.lit(2 * k + 1).alias("tid"), (F.floor(at) + 2).alias("target"), (at - F.floor(at)).alias("part")))
+    return totals.select(*keys, F.inline(F.filter(F.array(*ranks), lambda r: r["part"] > 0)))
 
 
-def _middle(sel: DataFrame, keys: list[str]) -> DataFrame:
-    return sel.groupBy(*keys).agg(
-        ((F.max(F.when(F.col("tid") == 0, F.col("_x"))) + F.max(F.when(F.col("tid") == 1, F.col("_x")))) / 2.0).alias(
-            "median"
-        )
-    )
+def _interpolate(sel: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
+    of = lambda k: F.sum(F.when(F.floor(F.col("tid") / 2) == k, F.col("part") * F.col("_x")))
+    return sel.groupBy(*keys).agg(*[of(k).alias(name) for k, name in enumerate(names)])
 
 
-def exact_median(
+def exact_quantiles(
     df: DataFrame,
     keys: list[str],
     value: str,
+    quantiles: dict[str, float],
     weight: str | None = None,
     small_keys: bool = False,
     direct_limit: int = DIRECT_LIMIT,
 ) -> DataFrame:
-    """``(keys..., median)`` for every key with at least one non-null value.
+    """``(keys..., names...)``, interpolated linearly, for every key with at least one non-null value.
 
-    ``value`` must be a double column; NULL and NaN values are ignored. ``weight`` is an
+    ``quantiles`` maps each result column to its share, 0.5 being the median. ``value`` must be a double column; NULL and NaN values are ignored. ``weight`` is an
     optional count column (a frequency table). ``small_keys`` says the number of keys is known
     to be small, so the two-rows-per-key selection tables may be broadcast. Values of the chosen
     coarse buckets are ranked directly when no key has more than ``direct_limit`` of them, else refined once more.
@@ -106,12 +103,12 @@ def exact_median(
         return F.broadcast(t) if small_keys else t
 
     lvl1 = cut_lineage(base.groupBy(*keys, "_c0", "_c1").agg(F.sum("_w").alias("c")))
-    targets = _targets(lvl1.groupBy(*keys).agg(F.sum("c").alias("_n")), keys)
+    targets = _targets(lvl1.groupBy(*keys).agg(F.sum("c").alias("_n")), keys, list(quantiles.values()))
     sel1 = _pick(lvl1.join(maybe_small(targets), keys), keys + ["tid"], ["_c0", "_c1"]).select(
-        *keys, "tid", "_c0", "_c1", (F.col("target") - (F.col("_cum") - F.col("c"))).alias("target")
+        *keys, "tid", "part", "_c0", "_c1", (F.col("target") - (F.col("_cum") - F.col("c"))).alias("target")
     )
     near = base.join(maybe_small(sel1), keys + ["_c0", "_c1"])
-    cand = cut_lineage(near.groupBy(*keys, "tid", "target", "_c0", "_c1", "_c2", "_x").agg(F.sum("_w").alias("_w")))
+    cand = cut_lineage(near.groupBy(*keys, "tid", "part", "target", "_c0", "_c1", "_c2", "_x").agg(F.sum("_w").alias("_w")))
     widest = cand.groupBy(*keys, "tid").count().agg(F.max("count")).first()[0] or 0
     if widest > direct_limit:
         lvl2 = cand.groupBy(*keys, "tid", "target", "_c0", "_c1", "_c2").agg(F.sum("_w").alias("c"))
@@ -119,10 +116,45 @@ def exact_median(
             *keys, "tid", "_c0", "_c1", "_c2", (F.col("target") - (F.col("_cum") - F.col("c"))).alias("target")
         )
         cand = cand.drop("target").join(maybe_small(sel2), keys + ["tid", "_c0", "_c1", "_c2"])
-    ranked = cand.select(*keys, "tid", "target", "_x", F.col("_w").alias("c"))
-    return _middle(_pick(ranked, keys + ["tid"], ["_x"]), keys)
+    ranked = cand.select(*keys, "tid", "part", "target", "_x", F.col("_w").alias("c"))
+    return _interpolate(_pick(ranked, keys + ["tid"], ["_x"]), keys, list(quantiles))
+
+
+def exact_median(
+    df: DataFrame, keys: list[str], value: str, weight: str | None = None, small_keys: bool = False, direct_limit: int = DIRECT_LIMIT
+) -> DataFrame:
+    """``(keys..., median)``, see :func:`exact_quantiles`."""
+    return exact_quantiles(df, keys, value, {"median": 0.5}, weight, small_keys, direct_limit)
 
 
 def radix_median(df: DataFrame, keys: list[str], value: str, weight: str | None = None, small_keys: bool = False) -> DataFrame:
     """The exact median with every radix level applied, whatever the bucket widths."""
     return exact_median(df, keys, value, weight, small_keys, direct_limit=0)
+
+
+def bucketed(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """``(keys..., _c0, _c1, _x, n)``: how often each value occurs, with its coarse bucket."""
+    x = df.select(*keys, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    cls, l1, _ = _buckets(F.col("_x"))
+    return x.groupBy(*keys, cls.alias("_c0"), l1.alias("_c1"), "_x").agg(F.count(F.lit(1)).alias("n"))
+
+
+def medians_so_far(buckets: DataFrame, values: DataFrame, key: str, batch: str, batches: list) -> DataFrame:
+    """``(key, batch, median)`` of all values up to and including each of ``batches``.
+
+    ``values`` comes from :func:`bucketed` with the keys ``key`` and ``batch``, and ``buckets`` holds its sums
+    ``n`` per bucket. Running sums of the bucket counts find the bucket of each median, so that only the values
+    of these buckets are read, and only those are looked at once per batch.
+    """
+    first, keys = min(batches), [key, batch]
+    counts = buckets.select(key, "_c0", "_c1", F.greatest(batch, F.lit(first)).alias(batch), "n").filter(F.col(batch) <= max(batches))
+    gaps = counts.select(key, "_c0", "_c1").distinct().select(key, "_c0", "_c1", F.explode(F.array(*map(F.lit, batches))).alias(batch), F.lit(0).cast("bigint").alias("n"))
+    counts = counts.unionByName(gaps).groupBy(*keys, "_c0", "_c1").agg(F.sum("n").alias("n"))
+    before = Window.partitionBy(key, "_c0", "_c1").orderBy(batch).rowsBetween(Window.unboundedPreceding, Window.currentRow)  # a row per batch
+    counts = cut_lineage(counts.withColumn("c", F.sum("n").over(before)).filter("c > 0").drop("n"))
+    targets = _targets(counts.groupBy(*keys).agg(F.sum("c").alias("_n")), keys, [0.5])
+    chosen = _pick(counts.join(targets, keys), [*keys, "tid"], ["_c0", "_c1"])
+    chosen = chosen.select(*keys, "tid", "part", "_c0", "_c1", (F.col("target") - (F.col("_cum") - F.col("c"))).alias("target"))
+    near = values.withColumnRenamed(batch, "_seen").join(chosen, [key, "_c0", "_c1"]).filter(F.col("_seen") <= F.col(batch))
+    near = near.groupBy(*keys, "tid", "part", "target", "_x").agg(F.sum("n").alias("c"))
+    return _interpolate(_pick(near, [*keys, "tid"], ["_x"]), keys, ["median"])

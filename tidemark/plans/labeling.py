@@ -80,3 +80,9 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     nan = F.lit(float("nan"))
     feats = F.array(*[F.coalesce(F.col(m).cast("double"), nan) for m in METRIC_NAMES])
     return profiles.select("table_name", "column_name", feats.alias("features"))
+
+
+def describe_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles of every metric in every cluster, for whoever decides which rules a cluster gets."""
+    profiles, km, db, _ = _tables(spark, folder)
+    return LB.describe_clusters(profiles, km, db)

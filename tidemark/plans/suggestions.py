@@ -30,6 +30,15 @@ def suggested_rules(spark: SparkSession, folder: str, threshold: float = 0.5) ->
     return learn_and_write_rules(spark, df, select_rules(scores, threshold).drop("table_name"), TABLE)
 
 
+def suggest_for_corpus(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
+    """The likely rules of every column of a warehouse, from its stored profiles alone.
+
+    A column profiled several times takes, for each rule, the highest confidence of its profiles.
+    """
+    scores = score_with_leaves(read_table(spark, folder, "column_profiles"), read_table(spark, folder, "rule_classifiers"))
+    return scores.filter(F.col("confidence") > threshold).groupBy(*KEYS).agg(F.max("confidence").alias("confidence"))
+
+
 def suggest_runnable_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Suggested rules, each with the SQL that checks it and shows what breaks it."""
     return add_rule_sql(read_table(spark, folder, TABLE), suggested_rules(spark, folder), TABLE, SAMPLE_ORDER)

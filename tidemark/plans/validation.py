@@ -14,6 +14,7 @@ from tidemark.functions import columns as C
 from tidemark.operators import validate as V
 from tidemark.operators.catalog import CATALOG_DDL, band_error, usable_rules
 from tidemark.operators.median import exact_median
+from tidemark.operators.running import add_loads, results_so_far
 from tidemark.session import cut_lineage, run_folder
 from tidemark.sources import latest_version, read_latest, read_table, write_table, write_version
 
@@ -97,6 +98,26 @@ def results_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select("batch_id", "rule_id", "column_name", "rule_type", "error_rate", "passed")
 
 
+def validate_as_of_each_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rule's result over the whole table as it stood after each load.
+
+    The latest load is added in a second step, from the results stored for all earlier ones, as a daily run does.
+    """
+    df, catalog, rules = _inputs(spark, folder)
+    out = run_folder(spark, "results_so_far")
+    last = df.agg(F.max("batch_id")).first()[0]
+    for rows in (df.filter(F.col("batch_id") < last), df.filter(F.col("batch_id") == last)):
+        add_loads(rows, rules, out, catalog)
+    return results_so_far(spark, out)
+
+
+def violation_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Which feeds, batches, countries, statuses and client devices the violations of each row rule come from."""
+    df, catalog, rules = _inputs(spark, folder)
+    names = ["feed_name", "batch_id", "country_code", "status", "device.os", "device.app_version"]
+    return V.violations_by_segment(df, rules, {name: F.col(name) for name in names}, catalog)
+
+
 def approx_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate daily distinct counts of accounts and emails.
 
