@@ -11,8 +11,7 @@ from tidemark.operators import metrics as M
 from tidemark.operators import profile as P
 from tidemark.operators import types as TY
 from tidemark.session import cut_lineage, run_folder
-from tidemark.sources import read_sample as sample_rows
-from tidemark.sources import read_table, write_table
+from tidemark.sources import read_table, repeatable_sample, write_table
 
 TABLE = "intake_records"
 CORPUS = "column_profiles"
@@ -29,8 +28,9 @@ def _write_profiles(spark: SparkSession, profiles: DataFrame, name: str = "profi
 
 
 def read_sample(spark: SparkSession, folder: str, limit: int | None = 100_000) -> DataFrame:
-    """Up to ``limit`` rows of the landed table, all columns, values unchanged."""
-    return sample_rows(read_table(spark, folder, TABLE, spread_rows=False), limit)
+    """Up to ``limit`` rows of the landed table, all columns, values unchanged; the same rows in every run."""
+    df = read_table(spark, folder, TABLE, spread_rows=False)
+    return df if limit is None else repeatable_sample(df, limit)
 
 
 def infer_types(spark: SparkSession, folder: str) -> DataFrame:
