@@ -1,9 +1,8 @@
 """Streaming profile: keep a table's 32-statistic profile current while its files land.
 
-The streaming state is the raw frequency table ``(table_name, column_name, dtype, txt, long, n)``
-kept by one checkpointed streaming aggregation. Every profile statistic, semantic types
-included, is a function of that table, so after each micro-batch ``foreachBatch`` recomputes
-the profile from the whole state with the batch profiler's own code. A type can therefore
+The state is the raw frequency table ``(table_name, column_name, dtype, txt, long, n)`` of every micro-batch, kept
+in the checkpoint folder. Every profile statistic, semantic types included, is a function of their sum, so after each
+micro-batch the profile is derived from it with the batch profiler's own code. A type can therefore
 change as rows arrive, and the final profile equals a batch profile of all rows.
 """
 
@@ -15,7 +14,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.profile import COUNTED, profile_from_counts, value_counts
-from tidemark.session import cut_lineage
+from tidemark.session import keep_table
+from tidemark.streaming.state import start_stateful
 
 
 def start_stream_profile(
@@ -33,15 +33,10 @@ def start_stream_profile(
     After every micro-batch the current profile goes to a new ``batch_id=<n>`` folder under
     ``profiles``; read the latest with :func:`tidemark.sources.read_latest`.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
-    exploded = value_counts(stream, table_name, aggregate=False, whole_texts=False)
-    state = exploded.groupBy(*COUNTED).agg(F.sum("n").alias("n"))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        counts = cut_lineage(batch.select(*COUNTED, F.col("n").cast("bigint").alias("n")))
-        # A re-run of the same micro-batch rewrites only its own folder.
-        profile_from_counts(counts, small_keys=True).write.mode("overwrite").parquet(f"{profiles.rstrip('/')}/batch_id={batch_id}")
-
-    writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+
+    def profile(state: DataFrame) -> DataFrame:
+        counts = state.groupBy(*COUNTED).agg(F.sum("n").alias("n"))
+        return profile_from_counts(keep_table(counts), small_keys=True)
+
+    fold = lambda batch: value_counts(batch, table_name, whole_texts=False)
+    return start_stateful(spark, source, schema, checkpoint, profiles, fold, profile, max_files_per_trigger, available_now)
