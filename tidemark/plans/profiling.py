@@ -10,7 +10,7 @@ from tidemark.functions.vocabulary import PROFILE_COLUMNS
 from tidemark.operators import metrics as M
 from tidemark.operators import profile as P
 from tidemark.operators import types as TY
-from tidemark.session import cut_lineage, run_folder
+from tidemark.session import cut_lineage, keep_table, run_folder
 from tidemark.sources import read_table, repeatable_sample, write_table
 
 TABLE = "intake_records"
@@ -119,9 +119,8 @@ def datetime_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _coerced_counts(spark: SparkSession, folder: str) -> DataFrame:
-    counts = cut_lineage(P.value_counts(_intake(spark, folder), TABLE, whole_texts=False))
-    types = P.types_from_counts(counts)
-    return P.coerce_counts(counts, types, small_keys=True)
+    counts = keep_table(P.value_counts(_intake(spark, folder), TABLE, whole_texts=False))
+    return keep_table(P.coerce_counts(counts, cut_lineage(P.types_from_counts(counts)), small_keys=True))
 
 
 def distinct_value_metrics(spark: SparkSession, folder: str) -> DataFrame:
