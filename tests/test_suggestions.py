@@ -101,3 +101,14 @@ def test_own_aggregates(spark):
     assert got == {("batch_id", "nulls"): (0.0, 0.0, 0.0), ("s", "nulls"): (0.25, 0.25, 0.0), ("s", "placeholders"): (1 / 3, 2 / 3, 1.0)}
     assert not check_own_aggregates(df.filter("batch_id = 2"), rules, F.col("batch_id") == 2).count()
     assert usable_rules(df, spark.createDataFrame([], "rule_id long, table_name string, column_name string, rule_type string, rho_num double, rho_text string, rho_set array<string>, error_tolerance double")) == []
+
+
+def test_backtest_keeps_long_value_sets_in_rows(spark, monkeypatch):
+    catalogs, validate = [], S.V.validate
+    monkeypatch.setattr(S.V, "validate", lambda df, rules, group_by, catalog: catalogs.append(catalog) or validate(df, rules, group_by, catalog))
+    rows = [(1, f"v{i}", "a") for i in range(1100)] + [(2, "v0", "a"), (2, "v0", "b"), (2, "new", "a"), (2, "new", "a"), (3, "v1", "a")]
+    df = spark.createDataFrame(rows, "batch int, code string, kind string")
+    got = {r.column_name: r for r in S.backtest(df, F.col("batch") <= 1, "batch", "t").filter("rule_type = 'values_in_set'").collect()}
+    assert (got["code"].batches, got["code"].failed_batches, got["code"].max_error_rate) == (2, 1, 0.5)
+    assert (got["kind"].failed_batches, got["kind"].max_error_rate) == (1, 0.25)
+    assert catalogs[0].filter(F.size("rho_set") > 1).count() == 0

@@ -9,14 +9,14 @@ from pyspark.sql.types import StringType, StructField
 from tidemark.functions import columns as C
 from tidemark.functions.vocabulary import PLACEHOLDERS, RULE_TYPES
 from tidemark.operators import validate as V
-from tidemark.operators.catalog import usable_rules
-from tidemark.operators.learn import learn_rules, select_rules
+from tidemark.operators.catalog import INLINE_SET_LIMIT, Rule, usable_rules
+from tidemark.operators.learn import learn_rules, raw_counts, select_rules
 from tidemark.operators.profile import profile
 from tidemark.operators.sql_export import add_rule_sql
 from tidemark.operators.stored_trees import score_with_leaves
 from tidemark.plans.learning import learn_and_write_rules
 from tidemark.plans.validation import CATALOG, SAMPLE_ORDER, TABLE
-from tidemark.session import cut_lineage, run_folder
+from tidemark.session import cut_lineage, keep_table, run_folder
 from tidemark.sources import latest_version, read_latest, read_table, write_table, write_version
 
 KEYS = ["table_name", "column_name", "rule_type"]
@@ -78,15 +78,22 @@ def backtest(df: DataFrame, is_past: Column, batch: str, table_name: str) -> Dat
 
     Returns ``(column_name, rule_type, batches, failed_batches, max_error_rate)``. With the highest error rate
     as its tolerance, a rule would have passed every batch. Sums are left out, as they grow with the rows.
+    Long value sets stay rows of a table, a value each, and are never gathered into one array.
     """
     spark, past = df.sparkSession, df.filter(is_past)
-    names = [f.name for f in df.schema.fields if C.physical_class(f.dataType) != C.OTHER]
-    pairs = spark.createDataFrame([(c, t, 1.0) for c in names for t in RULE_TYPES if t != "sum_in_range"], "column_name string, rule_type string, confidence double")
-    learned = learn_rules(past, pairs, table_name)[0]
-    number = F.row_number().over(Window.orderBy("column_name", "rule_type")).cast("bigint")  # at most 13 rules a column
+    types = {f.name: f.dataType for f in df.schema.fields if C.physical_class(f.dataType) != C.OTHER}
+    counts = keep_table(raw_counts(past))
+    sizes = counts.groupBy("column_name").count().filter(F.col("count") > INLINE_SET_LIMIT).collect()  # a number per column
+    long = [Rule(i, c, "values_in_set", None, None, None, size, 0.0, types[c]) for i, (c, size) in enumerate(sizes, 1)]
+    left_out = {(r.column_name, r.rule_type) for r in long}
+    pairs = [(c, t, 1.0) for c in types for t in RULE_TYPES if t != "sum_in_range" and (c, t) not in left_out]
+    learned = learn_rules(past, spark.createDataFrame(pairs, "column_name string, rule_type string, confidence double"), table_name, counts=counts)[0]
+    number = F.row_number().over(Window.orderBy("column_name", "rule_type")).cast("bigint") + len(long)  # at most 13 rules a column
     catalog = cut_lineage(learned.withColumns({"rule_id": number, "error_tolerance": F.lit(0.0)}))
+    ids = spark.createDataFrame([(r.column_name, r.rule_id) for r in long], "column_name string, rule_id bigint")
+    sets = counts.join(F.broadcast(ids), "column_name").select("rule_id", F.array("txt").alias("rho_set"))
     later = df.filter(~is_past)
-    checked = V.validate(later, usable_rules(df, catalog), group_by=[batch], catalog=catalog)
+    checked = V.validate(later, long + usable_rules(df, catalog), group_by=[batch], catalog=sets)
     error = F.coalesce("error_rate", F.lit(0.0))
     return checked.groupBy("column_name", "rule_type").agg(F.count("*").alias("batches"), F.count_if(error > 0).alias("failed_batches"), F.max(error).alias("max_error_rate"))
 
