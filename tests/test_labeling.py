@@ -29,6 +29,15 @@ def test_votes_bands_and_unknown_clusters(spark):
     assert lookup["numeric_0"] == ["min_in_range"] and lookup["numeric_-1"] == []
 
 
+def test_cluster_members_are_not_held_whole_by_any_task(spark):
+    profiles = spark.createDataFrame([("t", "a", "numeric"), ("t", "a", "numeric"), ("t", "b", "string")], PROFILE_DDL)
+    sides = [spark.createDataFrame([("t", "a", f"numeric_{k}", 0.5) for k in range(n)], f"table_name string, column_name string, {a}_cluster string, {a}_confidence double") for a, n in (("kmeans", 3), ("dbscan", 1))]
+    attached = LB.attach_clusters(profiles, *sides)
+    assert attached.count() == 2 * 3 + 1
+    attached.collect()
+    assert "BroadcastHashJoin" not in attached._jdf.queryExecution().executedPlan().toString()
+
+
 def test_overlaps_symmetric_and_label_model(spark):
     rows = []
     for i in range(40):

@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tidemark.plans.profiling import read_sample
+from tidemark.session import spread
 from tidemark.sources import repeatable_sample
 
 
@@ -25,3 +26,11 @@ def test_sample_of_the_landed_table(spark, tiny_dir):
     sample = read_sample(spark, tiny_dir, 100)
     assert sample.count() == 100 and sample.schema == df.schema
     assert read_sample(spark, tiny_dir).count() == df.count()
+
+
+def test_spreading_sorts_no_rows(spark):
+    rows = spark.range(4000).select(F.lit("x").alias("same")).coalesce(1)
+    dealt = spread(rows)
+    sizes = [len(part) for part in dealt.rdd.glom().collect()]
+    assert dealt.columns == ["same"] and sum(sizes) == 4000 and len(sizes) == 4 and min(sizes) > 500
+    assert "RoundRobinPartitioning" not in dealt._jdf.queryExecution().executedPlan().toString()  # it sorts what a task reads
