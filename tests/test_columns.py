@@ -17,6 +17,8 @@ def test_shapes(spark):
         "Brand#12": "Aaaaa_99",
         "": "",
         "٣x": "9a",
+        "a\tB\n\x00;\x7f": "a_A__P_",
+        "\t٣é": "_9_",
     }
     df = spark.createDataFrame([(k,) for k in cases], "v string")
     got = {r.v: r.s for r in df.select("v", C.shape(F.col("v")).alias("s")).collect()}
