@@ -51,7 +51,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rows = rows.withColumn("key", F.xxhash64(names["doc_id"], names["text"]))
     found = near_duplicates.near_duplicates(rows, doc_id="key", text=names["text"])
     left = rows.join(found.filter("not kept").select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti")
-    return renamed(left.dropDuplicates([names["doc_id"], names["text"]]), names)
+    # Rows of one key lie together after the join, so naming it too saves another shuffle of all texts.
+    return renamed(left.dropDuplicates(["key", names["doc_id"], names["text"]]), names)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
